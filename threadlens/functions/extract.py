@@ -23,12 +23,10 @@ _WORD = r"[\p{L}\p{N}_]"
 
 def load_models(models: DataFrame, max_models: int = MAX_MODELS) -> tuple[str, ...]:
     """Model names ordered by priority (1 first) from a (model, priority) table."""
-    rows = models.select("model", "priority")
-    n = rows.count()
-    if n > max_models:
-        raise ValueError(f"model dictionary has {n} rows; the limit is {max_models}")
-    return tuple(r["model"] for r in sorted(rows.collect(),
-                                            key=lambda r: (r["priority"], r["model"])))
+    rows = models.select("model", "priority").limit(max_models + 1).collect()
+    if len(rows) > max_models:
+        raise ValueError(f"model dictionary has more than {max_models} rows")
+    return tuple(r["model"] for r in sorted(rows, key=lambda r: (r["priority"], r["model"])))
 
 
 def model_pattern(model: str) -> str:
@@ -36,16 +34,21 @@ def model_pattern(model: str) -> str:
     return rf"(?iu)(?<!{_WORD}){re.escape(model)}(?!{_WORD})"
 
 
-def extract_model(text, models: tuple[str, ...]) -> Column:
+def extract_model(text, models: tuple[str, ...], lowered=None) -> Column:
     """First entry by priority that occurs as a whole word; NULL otherwise.
 
-    An ordered ``coalesce`` of one ``rlike`` per entry: priority decides,
-    not position in the text, and evaluation stops at the first hit.
+    An ordered ``coalesce`` of one test per entry: priority decides, not
+    position in the text, and evaluation stops at the first hit.  Each
+    regex runs only after a cheap ``contains`` on the lower-cased text finds
+    the entry, so most posts never reach the regex engine.  ``lowered`` may
+    pass an already lower-cased copy of the text.
     """
     text = col(text)
+    low = F.lower(text) if lowered is None else col(lowered)
     if not models:
         return F.lit(None).cast("string")
-    return F.coalesce(*[F.when(text.rlike(model_pattern(m)), F.lit(m)) for m in models])
+    return F.coalesce(*[F.when(low.contains(F.lit(m.lower())) & text.rlike(model_pattern(m)),
+                               F.lit(m)) for m in models])
 
 
 def extract_year(text) -> Column:

@@ -43,12 +43,12 @@ def load_taxonomy(keywords: DataFrame, max_keywords: int = MAX_KEYWORDS) -> Taxo
     The table is a bounded configuration input; its row count is checked
     before it is brought to the driver.
     """
-    rows = keywords.select("category", "category_rank", "keyword").distinct()
-    n = rows.count()
-    if n > max_keywords:
-        raise ValueError(f"taxonomy has {n} keyword rows; the limit is {max_keywords}")
+    rows = (keywords.select("category", "category_rank", "keyword").distinct()
+                    .limit(max_keywords + 1).collect())
+    if len(rows) > max_keywords:
+        raise ValueError(f"taxonomy has more than {max_keywords} keyword rows")
     by_cat: dict[str, tuple[int, set[str]]] = {}
-    for r in rows.collect():
+    for r in rows:
         rank, kws = by_cat.get(r["category"], (r["category_rank"], set()))
         kws.add(r["keyword"])
         by_cat[r["category"]] = (min(rank, r["category_rank"]), kws)
@@ -56,8 +56,7 @@ def load_taxonomy(keywords: DataFrame, max_keywords: int = MAX_KEYWORDS) -> Taxo
     return Taxonomy(tuple((name, tuple(sorted(kws))) for name, (_, kws) in ordered))
 
 
-def category_hits(lowered, taxonomy: Taxonomy) -> Column:
-    """Array of matching category names, in rank order, for lower-cased text."""
+def _category_tests(lowered, taxonomy: Taxonomy) -> list[Column]:
     lowered = col(lowered)
     tests = []
     for name, kws in taxonomy.categories:
@@ -67,6 +66,12 @@ def category_hits(lowered, taxonomy: Taxonomy) -> Column:
             cond = hit if cond is None else (cond | hit)
         if cond is not None:
             tests.append(F.when(cond, F.lit(name)))
+    return tests
+
+
+def category_hits(lowered, taxonomy: Taxonomy) -> Column:
+    """Array of matching category names, in rank order, for lower-cased text."""
+    tests = _category_tests(lowered, taxonomy)
     if not tests:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*tests))
@@ -76,11 +81,16 @@ def classify_keywords(text, taxonomy: Taxonomy, default: str = UNCATEGORIZED,
                       sep: str = ", ") -> Column:
     """Matching categories joined with ``sep``, or ``default`` when none.
 
-    ``text`` should already be lower-cased (see ``with_lowered``) so the
-    lower-casing runs once per row rather than once per keyword.
+    ``text`` should already be lower-cased (see ``with_categories``) so the
+    lower-casing runs once per row rather than once per keyword.  Built from
+    ``concat_ws`` (which skips the NULLs of categories that did not match)
+    so the whole expression stays inside whole-stage codegen.
     """
-    hits = category_hits(text, taxonomy)
-    return F.when(F.size(hits) > 0, F.array_join(hits, sep)).otherwise(F.lit(default))
+    tests = _category_tests(text, taxonomy)
+    if not tests:
+        return F.lit(default)
+    joined = F.concat_ws(sep, *tests)
+    return F.coalesce(F.nullif(joined, F.lit("")), F.lit(default))
 
 
 def with_categories(df: DataFrame, text_col: str, taxonomy: Taxonomy,

@@ -17,9 +17,16 @@ def merge_coalesce(history: DataFrame, fresh: DataFrame, key: str = "id") -> Dat
     shared = [c for c in history.columns if c in fresh.columns]
     if key not in shared:
         raise ValueError(f"both sides need the key column {key!r}")
-    h = history.select(*[F.col(c).alias(f"h_{c}") for c in shared])
-    f = fresh.select(*[F.col(c).alias(f"f_{c}") for c in shared])
-    joined = h.join(f, F.col(f"h_{key}").eqNullSafe(F.col(f"f_{key}")), "full")
+    # NULL-safe equality as two plain equi-keys (is-null flag, key or ''),
+    # which the sort-merge join handles in generated code.
+    h = history.select(*[F.col(c).alias(f"h_{c}") for c in shared],
+                       F.col(key).isNull().alias("h__null"),
+                       F.coalesce(F.col(key).cast("string"), F.lit("")).alias("h__key"))
+    f = fresh.select(*[F.col(c).alias(f"f_{c}") for c in shared],
+                     F.col(key).isNull().alias("f__null"),
+                     F.coalesce(F.col(key).cast("string"), F.lit("")).alias("f__key"))
+    joined = h.join(f, (F.col("h__null") == F.col("f__null"))
+                    & (F.col("h__key") == F.col("f__key")), "full")
     return joined.select(*[
         F.coalesce(F.col(f"h_{c}"), F.col(f"f_{c}")).alias(c) if c == key else
         F.coalesce(F.col(f"f_{c}"), F.col(f"h_{c}")).alias(c)

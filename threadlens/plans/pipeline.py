@@ -77,7 +77,7 @@ def enrich_text(df: DataFrame, text: str, taxonomy: Taxonomy,
     low = "__low"
     return (df.withColumn(low, F.lower(F.col(text)))
               .withColumn("categories", classify_keywords(F.col(low), taxonomy))
-              .withColumn("car_model", extract_model(F.col(text), models))
+              .withColumn("car_model", extract_model(F.col(text), models, F.col(low)))
               .withColumn("year_model", extract_year(F.col(text)))
               .withColumn("mileage", extract_mileage(F.col(text)))
               .drop(low))
@@ -117,16 +117,24 @@ SILVER_DROPPED = ("title", "selftext", "subreddit", "upvote_ratio", "subreddit_s
                   "permalink", "source", "link_flair_text", "created_utc")
 
 
-def silver_base(bronze: DataFrame, taxonomy: Taxonomy, models: tuple[str, ...]) -> DataFrame:
+def _base_text(bronze: DataFrame) -> DataFrame:
     df = with_issue_text(bronze)
     df = df.withColumn("created_datetime", post_time("created_utc")
                        if "created_utc" in df.columns else F.lit(None).cast("timestamp"))
-    df = drop_columns(df, SILVER_DROPPED)
+    return drop_columns(df, SILVER_DROPPED)
+
+
+def _base_enrich(df: DataFrame, taxonomy: Taxonomy, models: tuple[str, ...]) -> DataFrame:
     df = enrich_text(df, "issue", taxonomy, models)
     return df.select("id", "author", "num_comments", "url", "issue", "created_datetime",
                      "categories", "car_model", "year_model", "mileage")
 
 
+def silver_base(bronze: DataFrame, taxonomy: Taxonomy, models: tuple[str, ...]) -> DataFrame:
+    """Bronze rows with merged text, post time, categories, model, year, mileage."""
+    return _base_enrich(_base_text(bronze), taxonomy, models)
+
+
 ENRICHED_MAPPING = (
     ("id", "id"), ("author", "author"), ("num_of_comments", "num_of_comments", "int"),
     ("url", "url"), ("issue", "user_issue"), ("created_datetime", "issue_raise_date"),
@@ -135,15 +143,36 @@ ENRICHED_MAPPING = (
 )
 
 
-def silver_enriched(base: DataFrame, as_of) -> DataFrame:
-    """Folded-text dedup, deleted-author mask, renames and the load stamp."""
-    kept = keep_smallest_key(base, "issue", "id")
+def dedup_base(base: DataFrame) -> DataFrame:
+    """Rows whose id is the smallest (NULL first) for their folded issue text."""
+    return keep_smallest_key(base, "issue", "id")
+
+
+def conform_enriched(kept: DataFrame, as_of) -> DataFrame:
+    """Deleted-author mask, renames, integer comments and the load stamp."""
     staged = (kept.withColumn("author", mask_sentinel("author"))
                   .withColumn("num_of_comments", parse_whole("num_comments")))
     out = conform_columns(staged, ENRICHED_MAPPING)
     return out.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp"))
 
 
+def silver_enriched(base: DataFrame, as_of) -> DataFrame:
+    """Folded-text dedup, deleted-author mask, renames and the load stamp."""
+    return conform_enriched(dedup_base(base), as_of)
+
+
+def enriched_from_bronze(bronze: DataFrame, taxonomy: Taxonomy, models: tuple[str, ...],
+                         as_of) -> DataFrame:
+    """Bronze to enriched, tagging only the rows that survive the dedup.
+
+    The folded-text dedup needs only the merged text, and tagging is
+    row-wise, so deduplicating first gives the same rows while the costly
+    keyword and regex work runs once, on fewer rows.
+    """
+    kept = dedup_base(_base_text(bronze))
+    return conform_enriched(_base_enrich(kept, taxonomy, models), as_of)
+
+
 # ---- whole chain from a root folder --------------------------------------
 
 def bronze_from_root(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +186,8 @@ def base_from_root(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_from_root(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = as_of or default_as_of(spark, root)
-    return silver_enriched(base_from_root(spark, root), as_of)
+    return enriched_from_bronze(bronze_from_root(spark, root), load_taxonomy_table(spark, root),
+                                load_model_list(spark, root), as_of)
 
 
 def categorized_from_root(spark: SparkSession, root: str) -> DataFrame:
