@@ -1,0 +1,42 @@
+"""A table rewritten once per micro-batch, with a log of committed versions.
+
+Each batch writes a complete new version under ``v=<batch id>`` and then
+records it in a small append-only log.  Readers take the newest logged
+version, so a crash mid-write never exposes a partial table, and re-running
+a batch (as the stream does after a restart) rewrites the same version
+from the same inputs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+_LOG_SCHEMA = "batch_id bigint, path string"
+
+
+class VersionedTable:
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.log = f"{self.path}/_log"
+
+    def _latest_entry(self, spark: SparkSession, before: int | None = None):
+        try:
+            log = spark.read.schema(_LOG_SCHEMA).parquet(self.log)
+        except Exception:
+            return None
+        if before is not None:
+            log = log.filter(F.col("batch_id") < before)
+        rows = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest committed version (older than ``before`` if given)."""
+        entry = self._latest_entry(spark, before)
+        return None if entry is None else spark.read.parquet(entry["path"])
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as the version of ``batch_id``, then log it."""
+        spark = df.sparkSession
+        target = f"{self.path}/v={batch_id:012d}"
+        df.write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(batch_id, target)], _LOG_SCHEMA).write.mode("append").parquet(self.log)
