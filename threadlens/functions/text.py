@@ -34,8 +34,8 @@ def concat_text(title="title", selftext="selftext") -> Column:
 
 
 def epoch_to_timestamp(c) -> Column:
-    """Epoch seconds (fractions kept to the microsecond) to a timestamp."""
-    return F.timestamp_seconds(col(c))
+    """Epoch seconds to a timestamp, fractions rounded to the microsecond."""
+    return F.timestamp_micros(F.round(col(c) * F.lit(1_000_000)).try_cast("bigint"))
 
 
 def prefix_permalink(c, base: str) -> Column:

@@ -86,3 +86,42 @@ def bronze_staged_load(spark: SparkSession, root: str, write: bool = True) -> Da
         reload_table(bronze, path, key=None, keep_schema=True)
         return spark.read.parquet(path)
     return bronze
+
+
+# ---- the same results in SQL (DuckDB, source tables as views) -------------
+
+READ_HISTORY_CSV_SQL = f"""WITH {P.LANDED_CTES_SQL}
+SELECT * FROM typed_hist"""
+
+POST_SNAPSHOT_UPSERT_SQL = f"""WITH {P.LANDED_CTES_SQL}
+SELECT * FROM snap"""
+
+MERGE_HISTORY_FRESH_SQL = f"""WITH {P.LANDED_CTES_SQL}
+{P.MERGE_HISTORY_FRESH_SQL_BODY}"""
+
+DEDUP_EXACT_CONTENT_SQL = f"""WITH {P.LANDED_CTES_SQL}
+SELECT title, selftext, min(id) AS id FROM lp GROUP BY title, selftext"""
+
+HISTORY_FRESH_CONFLICTS_SQL = f"""WITH {P.LANDED_CTES_SQL},
+pairs AS (SELECT h.id, {", ".join(f"h.{c} AS h_{c}, s.{c} AS f_{c}" for c in TEXT_FIELDS)}
+          FROM typed_hist h JOIN snap s ON h.id = s.id WHERE h.id IS NOT NULL)
+{" UNION ALL ".join(f"SELECT id, '{c}' AS column_name, h_{c} AS history_value, f_{c} AS fresh_value FROM pairs WHERE h_{c} IS NOT NULL AND f_{c} IS NOT NULL AND h_{c} <> f_{c}" for c in TEXT_FIELDS)}"""
+
+_STAGED_INT = "' *[+-]?[0-9]+ *'"
+
+STAGING_REJECT_ROWS_SQL = f"""
+SELECT 'null_id' AS reason, id, created_utc FROM history_posts WHERE id IS NULL
+UNION ALL
+SELECT 'id_cut', id, created_utc FROM history_posts WHERE length(id) > 30
+UNION ALL
+SELECT 'created_utc_unreadable', id, created_utc FROM history_posts
+WHERE created_utc IS NOT NULL AND NOT regexp_full_match(created_utc, {_STAGED_INT})"""
+
+BRONZE_STAGED_LOAD_SQL = f"""
+SELECT substr(id, 1, 30) AS id, subreddit, title, selftext, author,
+  CASE WHEN regexp_full_match(created_utc, {_STAGED_INT}) THEN TRY_CAST(trim(created_utc) AS BIGINT) END AS created_utc,
+  num_comments, upvote_ratio, link_flair_text, permalink, url, subreddit_subscribers, source
+FROM history_posts WHERE id IS NOT NULL"""
+
+BRONZE_MERGED_LOAD_SQL = f"""WITH {P.LAYER_CTES_SQL}
+SELECT * FROM bronze"""

@@ -218,3 +218,70 @@ def gold_views_publish(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return view_row_counts(spark)
 
 
+
+
+# ---- the same results in SQL (DuckDB, source tables as views) -------------
+
+_GOLD = f"WITH {P.LAYER_CTES_SQL}"
+
+ROUTE_UNCATEGORIZED_SQL = f"{_GOLD}\nSELECT * FROM uncategorized"
+ROUTE_CATEGORIZED_SQL = f"{_GOLD}\nSELECT * FROM categorized"
+EXPLODE_ISSUE_LABELS_SQL = f"{_GOLD}\nSELECT user_id, issue FROM labels"
+TOP_ISSUES_SQL = f"{_GOLD}\nSELECT issue, count(*) AS mentions FROM labels GROUP BY issue"
+TOP_MODELS_SQL = f"""{_GOLD}
+SELECT car_model, count(*) AS mentions FROM categorized WHERE car_model IS NOT NULL GROUP BY car_model"""
+TRENDING_ISSUES_DAILY_SQL = f"""{_GOLD}
+SELECT CAST(issue_raise_date AS DATE) AS issue_date, issue, count(*) AS mentions
+FROM labels WHERE issue_raise_date IS NOT NULL GROUP BY ALL"""
+TRENDING_ISSUES_MONTHLY_SQL = f"""{_GOLD}
+SELECT CAST(date_trunc('month', issue_raise_date) AS DATE) AS month, issue, count(*) AS mentions
+FROM labels WHERE issue_raise_date IS NOT NULL GROUP BY ALL"""
+SEASONAL_ISSUE_PROFILE_SQL = f"""{_GOLD}
+SELECT CAST(month(issue_raise_date) AS INTEGER) AS month_of_year, issue, count(*) AS mentions
+FROM labels WHERE issue_raise_date IS NOT NULL GROUP BY ALL"""
+_ENGAGEMENT = """CAST(sum(num_of_comments) // nullif(count(num_of_comments), 0) AS BIGINT) AS avg_comments,
+  CAST(sum(num_of_comments) AS BIGINT) AS total_comments, count(*) AS total_mentions"""
+ENGAGEMENT_PER_ISSUE_SQL = f"""{_GOLD}
+SELECT issue, {_ENGAGEMENT} FROM labels GROUP BY issue"""
+ENGAGEMENT_PER_MODEL_SQL = f"""{_GOLD}
+SELECT car_model, {_ENGAGEMENT} FROM categorized WHERE car_model IS NOT NULL GROUP BY car_model"""
+ISSUE_SPLIT_SUMMARY_SQL = f"""{_GOLD}
+SELECT issue, count(DISTINCT user_id) AS customers_with_issue FROM labels GROUP BY issue"""
+ISSUE_AUTHOR_REACH_SQL = f"""{_GOLD}
+SELECT issue, count(DISTINCT username) AS authors FROM labels GROUP BY issue"""
+TOP_ISSUES_RANKED_SQL = f"""{_GOLD},
+t AS (SELECT issue, count(*) AS mentions FROM labels GROUP BY issue)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, issue) AS INTEGER) AS rank, issue, mentions
+FROM t ORDER BY mentions DESC, issue LIMIT 10"""
+MOST_ENGAGING_ISSUES_SQL = f"""{_GOLD},
+t AS (SELECT issue, {_ENGAGEMENT} FROM labels GROUP BY issue)
+SELECT CAST(row_number() OVER (ORDER BY total_comments DESC NULLS LAST, issue) AS INTEGER) AS rank,
+       issue, total_comments, avg_comments, total_mentions
+FROM t ORDER BY total_comments DESC NULLS LAST, issue LIMIT 10"""
+MODEL_ISSUE_MATRIX_SQL = f"""{_GOLD}
+SELECT car_model, issue, count(*) AS mentions FROM labels WHERE car_model IS NOT NULL GROUP BY ALL"""
+MODEL_YEAR_ISSUE_PROFILE_SQL = f"""{_GOLD}
+SELECT year_model, issue, count(*) AS mentions FROM labels WHERE year_model IS NOT NULL GROUP BY ALL"""
+MILEAGE_BAND_ISSUES_SQL = f"""{_GOLD}
+SELECT CAST(floor(mileage / 25000) * 25000 AS BIGINT) AS band_start, issue, count(*) AS mentions
+FROM labels WHERE mileage IS NOT NULL GROUP BY ALL"""
+ISSUE_MONTH_OVER_MONTH_SQL = f"""{_GOLD},
+m AS (SELECT CAST(date_trunc('month', issue_raise_date) AS DATE) AS month, issue, count(*) AS mentions
+      FROM labels WHERE issue_raise_date IS NOT NULL GROUP BY ALL)
+SELECT a.month, a.issue, a.mentions, coalesce(b.mentions, 0) AS prev_mentions,
+       a.mentions - coalesce(b.mentions, 0) AS change
+FROM m a LEFT JOIN m b ON b.issue = a.issue AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+ISSUE_COOCCURRENCE_SQL = f"""{_GOLD},
+r AS (SELECT row_number() OVER () AS rid, issue_category FROM categorized),
+l AS (SELECT DISTINCT r.rid, trim(t.p, ' ') AS issue
+      FROM r CROSS JOIN unnest(string_split(r.issue_category, ',')) AS t(p) WHERE trim(t.p, ' ') <> '')
+SELECT a.issue AS label_a, b.issue AS label_b, count(*) AS posts
+FROM l a JOIN l b ON a.rid = b.rid AND a.issue < b.issue GROUP BY ALL"""
+GOLD_VIEWS_PUBLISH_SQL = f"""{_GOLD}
+SELECT 'categorized' AS view_name, (SELECT count(*) FROM categorized) AS row_count
+UNION ALL SELECT 'uncategorized', (SELECT count(*) FROM uncategorized)
+UNION ALL SELECT 'top_issues', (SELECT count(DISTINCT issue) FROM labels)
+UNION ALL SELECT 'top_models', (SELECT count(DISTINCT car_model) FROM categorized)
+UNION ALL SELECT 'trending_issues', (SELECT count(*) FROM (SELECT DISTINCT CAST(issue_raise_date AS DATE), issue FROM labels WHERE issue_raise_date IS NOT NULL))
+UNION ALL SELECT 'engagement_per_issue', (SELECT count(DISTINCT issue) FROM labels)
+UNION ALL SELECT 'issue_split_summary', (SELECT count(DISTINCT issue) FROM labels)"""

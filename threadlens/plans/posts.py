@@ -177,3 +177,101 @@ def approx_heavy_terms(spark: SparkSession, root: str, support: float = 0.01) ->
     return counts.filter(F.col("posts_est") >= F.lit(support * n_posts))
 
 
+
+
+# ---- the same results in SQL (DuckDB, source tables as views) -------------
+
+_L = f"WITH {P.LANDED_CTES_SQL}"
+_RUN = "CAST(date_trunc('month', landed_at) AS DATE)"
+_POST_TS = "make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT))"
+# Current posts with their distinct labels ('Uncategorized' included).
+_POST_LABELS = f"""{_L},
+sp AS (SELECT *, {P.SQL_TEXT_OF} AS text FROM snap),
+sp_hits AS (SELECT DISTINCT s.id, k.category FROM sp s JOIN kw k ON contains(lower(s.text), k.keyword)),
+sp_labels AS (
+  SELECT DISTINCT h.id, trim(t.p, ' ') AS issue
+  FROM sp_hits h CROSS JOIN unnest(string_split(h.category, ',')) AS t(p) WHERE trim(t.p, ' ') <> ''
+  UNION SELECT id, 'Uncategorized' FROM sp WHERE id NOT IN (SELECT id FROM sp_hits)),
+pl AS (SELECT s.*, l.issue FROM sp s JOIN sp_labels l ON s.id = l.id)"""
+
+POSTING_ACTIVITY_MONTHLY_SQL = f"""{_L},
+per AS (SELECT id, min(created_utc) AS created_utc, max(score) AS score, max(num_comments) AS nc
+        FROM lp GROUP BY id)
+SELECT CAST(date_trunc('month', {_POST_TS}) AS DATE) AS period, count(*) AS posts,
+       CAST(sum(score) AS BIGINT) AS total_score, CAST(sum(nc) AS BIGINT) AS total_comments
+FROM per GROUP BY 1"""
+LATE_ARRIVAL_REPORT_SQL = f"""{_L},
+r AS (SELECT id, {_RUN} AS run_month, CAST(date_trunc('month', {_POST_TS}) AS DATE) AS post_month FROM lp)
+SELECT run_month,
+  CAST((year(run_month) - year(post_month)) * 12 + month(run_month) - month(post_month) AS INTEGER) AS months_late,
+  count(*) AS rows, count(DISTINCT id) AS posts
+FROM r GROUP BY 1, 2"""
+FEED_YIELD_PER_RUN_SQL = f"""{_L},
+r AS (SELECT source, id, {_RUN} AS run_month FROM lp),
+f AS (SELECT id, min(run_month) AS first_month FROM r GROUP BY id)
+SELECT r.source, r.run_month, count(*) AS rows, count(DISTINCT r.id) AS posts,
+       count(DISTINCT CASE WHEN f.first_month = r.run_month THEN r.id END) AS new_posts
+FROM r JOIN f ON r.id = f.id GROUP BY 1, 2"""
+FEED_OVERLAP_PAIRS_SQL = f"""{_L},
+s AS (SELECT DISTINCT {_RUN} AS run, id, source FROM lp)
+SELECT a.source AS feed_a, b.source AS feed_b, count(*) AS shared_posts
+FROM s a JOIN s b ON a.run = b.run AND a.id = b.id AND a.source < b.source GROUP BY 1, 2"""
+FORUM_SUBSCRIBER_TREND_SQL = f"""{_L},
+r AS (SELECT subreddit, {_RUN} AS run_month, max(subreddit_subscribers) AS subscribers
+      FROM lp WHERE subreddit_subscribers IS NOT NULL GROUP BY 1, 2)
+SELECT subreddit, run_month, subscribers,
+       subscribers - lag(subscribers) OVER (PARTITION BY subreddit ORDER BY run_month) AS growth
+FROM r"""
+ENGAGEMENT_GROWTH_PER_POST_SQL = f"""{_L},
+r AS (SELECT id, {_RUN} AS run_month, max(num_comments) AS num_comments, max(score) AS score
+      FROM lp GROUP BY 1, 2)
+SELECT id, run_month, num_comments, score,
+  num_comments - lag(num_comments) OVER (PARTITION BY id ORDER BY run_month) AS comments_delta,
+  score - lag(score) OVER (PARTITION BY id ORDER BY run_month) AS score_delta
+FROM r"""
+AUTHOR_ACTIVITY_SUMMARY_SQL = f"""{_L}
+SELECT author, count(*) AS posts, CAST(sum(score) AS BIGINT) AS total_score,
+  CAST(sum(num_comments) AS BIGINT) AS total_comments,
+  min({_POST_TS}) AS first_post, max({_POST_TS}) AS last_post, count(DISTINCT subreddit) AS forums
+FROM snap WHERE author IS NOT NULL GROUP BY author"""
+WEEKLY_POSTING_PATTERN_SQL = f"""{_L}
+SELECT CAST(isodow({_POST_TS}) AS INTEGER) AS day_of_week, CAST(hour({_POST_TS}) AS INTEGER) AS hour,
+       count(*) AS posts
+FROM snap GROUP BY 1, 2"""
+MODEL_ATTENTION_SQL = f"""{_L},
+sp AS (SELECT *, {P.SQL_TEXT_OF} AS text FROM snap),
+cand AS MATERIALIZED (SELECT s.id, s.text, m.model, m.priority FROM sp s
+                      JOIN model_names m ON contains(lower(s.text), lower(m.model))),
+found AS (SELECT id, arg_min(model, priority) AS car_model FROM cand
+          WHERE {P.SQL_MODEL_MATCH.format(text="text", model="model")} GROUP BY id)
+SELECT f.car_model, count(*) AS posts, CAST(sum(s.score) AS BIGINT) AS total_score,
+       CAST(sum(s.num_comments) AS BIGINT) AS total_comments, avg(s.upvote_ratio) AS avg_upvote_ratio
+FROM sp s JOIN found f ON s.id = f.id GROUP BY f.car_model"""
+FLAIR_ISSUE_BREAKDOWN_SQL = f"""{_POST_LABELS}
+SELECT link_flair_text, issue, count(*) AS posts FROM pl GROUP BY 1, 2"""
+SUBREDDIT_ISSUE_SHARE_SQL = f"""{_POST_LABELS},
+tot AS (SELECT subreddit, count(*) AS n FROM sp GROUP BY subreddit)
+SELECT pl.subreddit, pl.issue, count(*) AS posts, count(*) / max(tot.n) AS share
+FROM pl JOIN tot ON pl.subreddit IS NOT DISTINCT FROM tot.subreddit GROUP BY 1, 2"""
+UPVOTE_RATIO_BY_ISSUE_SQL = f"""{_POST_LABELS}
+SELECT issue, count(*) AS posts, avg(upvote_ratio) AS avg_upvote_ratio,
+       CAST(sum(score) AS BIGINT) AS total_score
+FROM pl GROUP BY issue"""
+KEYWORD_HIT_COUNTS_SQL = f"""{_L},
+sp AS (SELECT lower({P.SQL_TEXT_OF}) AS text FROM snap),
+k AS (SELECT DISTINCT category, keyword FROM issue_keywords)
+SELECT k.category, k.keyword, count(sp.text) AS posts
+FROM k LEFT JOIN sp ON contains(sp.text, k.keyword) GROUP BY 1, 2"""
+TAXONOMY_KEYWORD_OVERLAP_SQL = """
+WITH k AS (SELECT DISTINCT category, keyword FROM issue_keywords)
+SELECT a.keyword AS keyword_a, a.category AS category_a, b.keyword AS keyword_b, b.category AS category_b
+FROM k a JOIN k b ON a.category <> b.category AND contains(b.keyword, a.keyword)"""
+UNCATEGORIZED_TERM_FREQUENCY_SQL = f"""WITH {P.LAYER_CTES_SQL},
+r AS (SELECT row_number() OVER () AS rid, user_issue FROM uncategorized),
+t AS (SELECT rid, unnest(regexp_extract_all(lower(user_issue), '[\\p{{L}}\\p{{N}}]+')) AS term FROM r),
+c AS (SELECT term, count(DISTINCT rid) AS posts, count(*) AS occurrences FROM t GROUP BY term)
+SELECT term, posts, occurrences FROM c ORDER BY posts DESC, occurrences DESC, term LIMIT 100"""
+APPROX_HEAVY_TERMS_SQL = f"""{_L},
+t AS (SELECT DISTINCT id, unnest(regexp_extract_all(lower({P.SQL_TEXT_OF}), '[\\p{{L}}\\p{{N}}]+')) AS term FROM snap),
+c AS (SELECT term, count(*) AS posts_est FROM t GROUP BY term)
+SELECT term, posts_est FROM c WHERE posts_est >= 0.01 * (SELECT count(*) FROM snap)"""

@@ -70,3 +70,19 @@ def full_refresh_run(spark: SparkSession, root: str, as_of=None,
 
 
 __all__ = ["STEPS", "full_refresh_run", "run_full_refresh"]
+
+
+# ---- the same result in SQL (DuckDB, source tables as views) --------------
+
+FULL_REFRESH_RUN_SQL = f"""WITH {P.LAYER_CTES_SQL},
+bad AS (SELECT (SELECT count(*) FROM enriched WHERE id IS NULL)
+             + (SELECT count(*) FROM (SELECT lower(rtrim(id, ' ')) FROM enriched WHERE id IS NOT NULL
+                                      GROUP BY 1 HAVING count(*) > 1)) AS n)
+SELECT CAST(1 AS INTEGER) AS step_no, 'bronze_merged_load' AS step, 'written' AS status,
+       (SELECT count(*) FROM bronze) AS row_count
+UNION ALL SELECT 2, 'silver_base_load', 'written', (SELECT count(*) FROM base)
+UNION ALL SELECT 3, 'silver_enriched_load', CASE WHEN (SELECT n FROM bad) > 0 THEN 'failed' ELSE 'written' END,
+                 (SELECT count(*) FROM enriched)
+UNION ALL SELECT 4, 'gold_views_publish', CASE WHEN (SELECT n FROM bad) > 0 THEN 'skipped' ELSE 'written' END,
+                 CASE WHEN (SELECT n FROM bad) > 0 THEN NULL ELSE 7 END
+UNION ALL SELECT 5, 'enriched_quality_report', 'written', 7"""

@@ -147,3 +147,28 @@ def streaming_trending_issues(spark: SparkSession, root: str, workdir: str | Non
     if latest is None:
         return spark.createDataFrame([], "issue_date date, issue string, posts bigint")
     return trend_from_state(latest)
+
+
+# ---- the final results in SQL (DuckDB, source tables as views) ------------
+
+_ROW_LABELS = f"""WITH {P.LANDED_CTES_SQL},
+lt AS (SELECT row_number() OVER () AS rid, id, created_utc, lower({P.SQL_TEXT_OF}) AS low FROM lp),
+hits AS (SELECT DISTINCT l.rid, l.id, k.category FROM lt l JOIN kw k ON contains(l.low, k.keyword)),
+pairs AS (
+  SELECT DISTINCT h.id, trim(t.p, ' ') AS issue
+  FROM hits h CROSS JOIN unnest(string_split(h.category, ',')) AS t(p) WHERE trim(t.p, ' ') <> ''
+  UNION SELECT id, 'Uncategorized' FROM lt WHERE rid NOT IN (SELECT rid FROM hits))"""
+
+INCREMENTAL_LANDING_STREAM_SQL = f"""WITH {P.LANDED_CTES_SQL}
+SELECT * FROM lp"""
+
+STREAMING_POST_UPSERT_SQL = f"""WITH {P.LANDED_CTES_SQL}
+SELECT * FROM snap"""
+
+STREAMING_ISSUE_COUNTS_SQL = f"""{_ROW_LABELS}
+SELECT issue, count(*) AS posts FROM pairs GROUP BY issue"""
+
+STREAMING_TRENDING_ISSUES_SQL = f"""{_ROW_LABELS},
+day AS (SELECT id, CAST(make_timestamp(CAST(round(min(created_utc) * 1000000) AS BIGINT)) AS DATE) AS issue_date
+        FROM lp GROUP BY id)
+SELECT d.issue_date, p.issue, count(*) AS posts FROM pairs p JOIN day d ON p.id = d.id GROUP BY 1, 2"""
