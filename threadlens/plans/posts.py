@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.extract import extract_model
 from ..functions.taxonomy import with_categories
-from ..functions.terms import terms
+from ..functions.terms import term_counts, terms
 from ..functions.text import concat_text
 from ..operators import activity as ACT
 from ..operators.clusters import repost_clusters as cluster_posts
@@ -153,11 +153,7 @@ def _post_terms(df: DataFrame, text) -> DataFrame:
 def uncategorized_term_frequency(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most frequent terms of uncategorized posts."""
     rows = P.uncategorized_from_root(spark, root)
-    t = rows.select(F.monotonically_increasing_id().alias("__row"),
-                    F.explode(terms(F.col("user_issue"))).alias("term"))
-    per_row = t.groupBy("__row", "term").agg(F.count(F.lit(1)).alias("__n"))
-    counts = per_row.groupBy("term").agg(F.count(F.lit(1)).alias("posts"),
-                                         F.sum("__n").cast("bigint").alias("occurrences"))
+    counts = term_counts(rows.select(terms(F.col("user_issue")).alias("ts")), "ts")
     return (counts.orderBy(F.col("posts").desc(), F.col("occurrences").desc(), F.col("term").asc())
                   .limit(k))
 

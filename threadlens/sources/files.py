@@ -10,20 +10,25 @@ from ..functions.text import MISSING_TOKENS, null_if_missing
 from ..schemas import LANDING, LANDING_COLUMNS
 
 # Options that make CSV lossless: quotes are doubled, nothing is trimmed,
-# NULL is an empty unquoted field and the empty string a quoted one, and
-# records may span lines.
+# records may span lines, NULL is an empty unquoted field and the empty
+# string a quoted one ("").
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
 }
+# Spark's reader turns both an empty unquoted field and "" into NULL when
+# nullValue is empty, so on read a quoted empty field is first parsed as a
+# NUL character and then mapped back to the empty string.  A text value that
+# is exactly one NUL character therefore reads back as the empty string.
+_EMPTY_MARK = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true",
+                    "mode": "FAILFAST"}
 
 
 def write_landing_json(df: DataFrame, root: str, month_col: str = "run_month") -> None:
@@ -57,8 +62,7 @@ def write_csv_by_month(df: DataFrame, path: str, month_col: str = "run_month",
     out = df.select(*columns, month_col)
     writer = out.repartition(month_col).write.mode("overwrite").partitionBy(month_col)
     for k, v in CSV_OPTIONS.items():
-        if k not in ("multiLine", "mode"):
-            writer = writer.option(k, v)
+        writer = writer.option(k, v)
     writer.csv(path)
 
 
@@ -69,13 +73,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     ``na_values`` turns whole-field tokens into NULL in text columns.
     """
     reader = spark.read.schema(schema)
-    for k, v in CSV_OPTIONS.items():
+    for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
     df = reader.csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    df = df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.name in texts else F.col(f.name) for f in schema.fields])
     if na_values:
         df = df.select(*[null_if_missing(f.name, na_values).alias(f.name)
-                         if isinstance(f.dataType, T.StringType) else F.col(f.name)
-                         for f in schema.fields])
+                         if f.name in texts else F.col(f.name) for f in schema.fields])
     return df
 
 
@@ -85,10 +92,9 @@ def json_to_csv(spark: SparkSession, src: str, dst: str, schema: T.StructType =
     df = spark.read.schema(schema).option("multiLine", str(multiline).lower()).json(src)
     writer = df.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
-        if k not in ("multiLine", "mode"):
-            writer = writer.option(k, v)
+        writer = writer.option(k, v)
     writer.csv(dst)
 
 
-__all__ = ["CSV_OPTIONS", "MISSING_TOKENS", "json_to_csv", "read_csv", "read_landing_json",
+__all__ = ["CSV_OPTIONS", "CSV_READ_OPTIONS", "MISSING_TOKENS", "json_to_csv", "read_csv", "read_landing_json",
            "write_csv_by_month", "write_landing_json"]
