@@ -90,6 +90,27 @@ def test_dense_rank_duplicates(spark):
     assert got == [("b", 2), ("c", 3), ("c", 3)]
 
 
+def test_dense_rank_hot_group_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(f"k{rnd.randrange(600):04d}", "Hot text ") for _ in range(1500)]
+    rows += [(None, "hot TEXT"), (None, "hot text"), ("k0001", "HOT TEXT")]
+    rows += [(f"z{rnd.randrange(40)}", rnd.choice(["a", "b", "c", None])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "id string, user_issue string").repartition(7)
+    got = sorted(((r.id, r.user_issue, r.rank_issue) for r in
+                  dense_rank_duplicates(df, "user_issue").select("id", "user_issue", "rank_issue").collect()),
+                 key=repr)
+    groups = {}
+    for i, t in rows:
+        groups.setdefault(None if t is None else t.lower().rstrip(" "), set()).add(i)
+    want = []
+    for i, t in rows:
+        keys = sorted(groups[None if t is None else t.lower().rstrip(" ")], key=lambda k: (k is not None, k or ""))
+        rank = keys.index(i) + 1
+        if rank > 1:
+            want.append((i, t, rank))
+    assert got == sorted(want, key=repr)
+
+
 def test_snapshot_merge_is_order_independent(spark):
     runs = [dt.datetime(2024, m, 1, 0, 0, 5) for m in (1, 2, 3)]
     rows = [

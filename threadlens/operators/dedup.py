@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.text import fold
+from ..session import ensure_checkpoint_dir
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,16 +58,49 @@ def keep_smallest_key(df: DataFrame, text_col: str, key: str = "id",
     return df.join(winners, cond, "left_semi")
 
 
+def dense_rank_within(pairs: DataFrame, group: str, key: str, out: str) -> DataFrame:
+    """Dense rank of distinct ``key`` values inside each ``group`` (NULL first).
+
+    ``pairs`` must hold distinct (group, key) rows.  A hot group is not
+    ranked in one task: the pairs are range-partitioned on (group, key), so
+    a large group spans several partitions; each partition ranks its own
+    slice, and the slice's offset is the number of the group's keys in
+    earlier partitions, taken from a small per-(group, partition) count.
+    """
+    g = F.col(group).asc_nulls_first()
+    k = F.col(key).asc_nulls_first()
+    sliced = pairs.repartitionByRange(g, k).withColumn("__p", F.spark_partition_id())
+    local = sliced.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__p", group).orderBy(k)))
+    sizes = sliced.groupBy("__p", group).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__p", F.col(group).alias("__og"),
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    cond = [F.col("__p") == F.col("__op"), F.col(group).eqNullSafe(F.col("__og"))]
+    joined = local.join(offsets.withColumnRenamed("__p", "__op"), cond, "inner")
+    return joined.select(group, key, (F.col("__local") + F.col("__off")).cast("int").alias(out))
+
+
 def dense_rank_duplicates(df: DataFrame, text_col: str, key: str = "id",
                           out: str = "rank_issue") -> DataFrame:
     """Rows whose key ranks above 1 among the distinct keys of their folded text.
 
     Keys are dense-ranked in binary order with NULL first.  Ranking runs on
-    the distinct (text, key) pairs, so repeated rows cost nothing extra.
+    the distinct (text, key) pairs of texts that have at least two keys
+    (found by a partially aggregated count), so repeated rows and unique
+    texts cost nothing extra, and a text with very many keys is ranked
+    across tasks (see ``dense_rank_within``).
     """
     g = fold(F.col(text_col))
     pairs = df.select(g.alias("__g"), F.col(key).alias("__k")).distinct()
-    w = Window.partitionBy("__g").orderBy(F.col("__k").asc_nulls_first())
-    ranked = pairs.withColumn(out, F.dense_rank().over(w).cast("int")).filter(F.col(out) > 1)
+    multi = (pairs.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"))
+                  .filter(F.col("__n") > 1).select(F.col("__g").alias("__mg")))
+    candidates = pairs.join(multi, F.col("__g").eqNullSafe(F.col("__mg")), "left_semi")
+    # The range partitioning samples its input before shuffling it; the
+    # checkpoint (on the shared checkpoint folder) keeps that sample from
+    # recomputing everything upstream of the candidates.
+    ensure_checkpoint_dir(df.sparkSession)
+    candidates = candidates.checkpoint(eager=True)
+    ranked = dense_rank_within(candidates, "__g", "__k", out).filter(F.col(out) > 1)
     cond = [g.eqNullSafe(F.col("__g")), F.col(key).eqNullSafe(F.col("__k"))]
     return df.join(ranked, cond, "inner").drop("__g", "__k")

@@ -130,15 +130,23 @@ def keyword_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 def taxonomy_keyword_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Keyword pairs of different categories where one contains the other.
 
-    The taxonomy is a small fixed table; the pair test is a join with a
-    containment condition on it.
+    Containment is turned into an equi-join: every keyword is expanded into
+    its distinct substrings (the empty one included), which are joined to
+    the keywords by equality.  The work grows with the total substring
+    count, not with the square of the keyword count.
     """
     kw = P.load(spark, root, "issue_keywords").select("category", "keyword").distinct()
-    a = kw.select(F.col("keyword").alias("keyword_a"), F.col("category").alias("category_a"))
     b = kw.select(F.col("keyword").alias("keyword_b"), F.col("category").alias("category_b"))
-    cond = (F.col("category_a") != F.col("category_b")) & F.col("keyword_b").contains(F.col("keyword_a"))
-    return a.join(F.broadcast(b), cond, "inner").select(
-        "keyword_a", "category_a", "keyword_b", "category_b")
+    n = F.length("keyword_b")
+    subs = F.array_union(F.array(F.lit("")), F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: F.transform(F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))),
+                              lambda m: F.substring(F.col("keyword_b"), i, m)))))
+    pieces = b.select("keyword_b", "category_b", F.explode(subs).alias("keyword_a"))
+    a = kw.select(F.col("keyword").alias("keyword_a"), F.col("category").alias("category_a"))
+    return (pieces.join(a, "keyword_a")
+                  .filter(F.col("category_a") != F.col("category_b"))
+                  .select("keyword_a", "category_a", "keyword_b", "category_b"))
 
 
 def repost_clusters(spark: SparkSession, root: str, min_body: int = 40) -> DataFrame:
