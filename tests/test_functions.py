@@ -157,3 +157,25 @@ def test_terms(spark):
     got = one_col(spark, ["It's a B2B café—déjà vu!", None]).select(terms("v")).collect()
     assert got[0][0] == ["it", "s", "a", "b2b", "café", "déjà", "vu"]
     assert got[1][0] == []
+
+
+def test_sql_text_and_column_paths_agree(spark):
+    # Keywords and models with quotes, backslashes and non-ASCII text.
+    kw = spark.createDataFrame(
+        [("Quote's", 1, "it's", 1), ("Slash", 2, "a\\b", 1), ("Inch", 3, "20″", 1),
+         ("Pct", 4, "100%", 1), ("Under", 5, "_x", 1)],
+        "category string, category_rank int, keyword string, keyword_rank int")
+    taxonomy = load_taxonomy(kw)
+    models = ("R3", "e-Volt", "A\\B", "O'Neil")
+    texts = ["it's 20″ rims", "a\\b and R3", "100% e-volt", "o'neil a\\b", "_x r3_", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").withColumn("low", F.lower("v"))
+    out = df.select(
+        classify_keywords("low", taxonomy).alias("sql_cat"),
+        classify_keywords(F.col("low"), taxonomy).alias("col_cat"),
+        extract_model("v", models, "low").alias("sql_model"),
+        extract_model(F.col("v"), models, F.col("low")).alias("col_model")).collect()
+    assert [r.sql_cat for r in out] == [r.col_cat for r in out]
+    assert [r.sql_model for r in out] == [r.col_model for r in out]
+    assert out[0].sql_cat == "Quote's, Inch"
+    assert out[1].sql_model == "R3"
+    assert out[3].sql_model == "A\\B"

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .text import col
+from .text import col, sql_name, sql_string
 
 MAX_MODELS = 5_000
 
@@ -41,12 +41,19 @@ def extract_model(text, models: tuple[str, ...], lowered=None) -> Column:
     position in the text, and evaluation stops at the first hit.  Each
     regex runs only after a cheap ``contains`` on the lower-cased text finds
     the entry, so most posts never reach the regex engine.  ``lowered`` may
-    pass an already lower-cased copy of the text.
+    pass an already lower-cased copy of the text.  Given column names, the
+    expression is compiled from SQL text in one step.
     """
-    text = col(text)
-    low = F.lower(text) if lowered is None else col(lowered)
     if not models:
         return F.lit(None).cast("string")
+    if isinstance(text, str) and (lowered is None or isinstance(lowered, str)):
+        low = sql_name(lowered) if lowered else f"lower({sql_name(text)})"
+        tests = ", ".join(
+            f"CASE WHEN contains({low}, {sql_string(m.lower())}) AND {sql_name(text)} RLIKE "
+            f"{sql_string(model_pattern(m))} THEN {sql_string(m)} END" for m in models)
+        return F.expr(f"coalesce({tests})" if len(models) > 1 else tests)
+    text = col(text)
+    low = F.lower(text) if lowered is None else col(lowered)
     return F.coalesce(*[F.when(low.contains(F.lit(m.lower())) & text.rlike(model_pattern(m)),
                                F.lit(m)) for m in models])
 

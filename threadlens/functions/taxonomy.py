@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .text import col
+from .text import col, sql_name, sql_string
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -77,6 +77,21 @@ def category_hits(lowered, taxonomy: Taxonomy) -> Column:
     return F.array_compact(F.array(*tests))
 
 
+def _classify_sql(name: str, taxonomy: Taxonomy, default: str, sep: str) -> Column:
+    # The same expression as the Column-built path, written as SQL text so
+    # the whole tagger is parsed on the JVM in one call.
+    ref = sql_name(name)
+    tests = []
+    for cat, kws in taxonomy.categories:
+        if kws:
+            cond = " OR ".join(f"contains({ref}, {sql_string(kw)})" for kw in kws)
+            tests.append(f"CASE WHEN {cond} THEN {sql_string(cat)} END")
+    if not tests:
+        return F.lit(default)
+    joined = f"concat_ws({sql_string(sep)}, {', '.join(tests)})"
+    return F.expr(f"coalesce(nullif({joined}, ''), {sql_string(default)})")
+
+
 def classify_keywords(text, taxonomy: Taxonomy, default: str = UNCATEGORIZED,
                       sep: str = ", ") -> Column:
     """Matching categories joined with ``sep``, or ``default`` when none.
@@ -84,8 +99,11 @@ def classify_keywords(text, taxonomy: Taxonomy, default: str = UNCATEGORIZED,
     ``text`` should already be lower-cased (see ``with_categories``) so the
     lower-casing runs once per row rather than once per keyword.  Built from
     ``concat_ws`` (which skips the NULLs of categories that did not match)
-    so the whole expression stays inside whole-stage codegen.
+    so the whole expression stays inside whole-stage codegen.  Given a
+    column name, the expression is compiled from SQL text in one step.
     """
+    if isinstance(text, str):
+        return _classify_sql(text, taxonomy, default, sep)
     tests = _category_tests(text, taxonomy)
     if not tests:
         return F.lit(default)
@@ -102,7 +120,7 @@ def with_categories(df: DataFrame, text_col: str, taxonomy: Taxonomy,
     """
     tmp = "__lowered"
     return (df.withColumn(tmp, F.lower(F.col(text_col)))
-              .withColumn(out, classify_keywords(F.col(tmp), taxonomy))
+              .withColumn(out, classify_keywords(tmp, taxonomy))
               .drop(tmp))
 
 

@@ -19,6 +19,16 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding exactly ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted Spark SQL column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def fold(c) -> Column:
     """Case- and trailing-space-insensitive form used for comparisons.
 

@@ -76,8 +76,8 @@ def enrich_text(df: DataFrame, text: str, taxonomy: Taxonomy,
     """
     low = "__low"
     return (df.withColumn(low, F.lower(F.col(text)))
-              .withColumn("categories", classify_keywords(F.col(low), taxonomy))
-              .withColumn("car_model", extract_model(F.col(text), models, F.col(low)))
+              .withColumn("categories", classify_keywords(low, taxonomy))
+              .withColumn("car_model", extract_model(text, models, low))
               .withColumn("year_model", extract_year(F.col(text)))
               .withColumn("mileage", extract_mileage(F.col(text)))
               .drop(low))
