@@ -34,11 +34,17 @@ def late_arrivals(landed: DataFrame) -> DataFrame:
 
 
 def feed_yield(landed: DataFrame) -> DataFrame:
-    """Rows, distinct posts and never-seen-before posts per (feed, run month)."""
+    """Rows, distinct posts and never-seen-before posts per (feed, run month).
+
+    One partially aggregated count per (feed, run month, post); the post's
+    first run month is then a window over its own aggregated rows, which
+    number at most feeds x runs, so even a post landed very often forms a
+    small group.
+    """
     rows = landed.select("source", "id", utc_month("landed_at").alias("run_month"))
-    first = rows.groupBy("id").agg(F.min("run_month").alias("first_month"))
     per_feed = rows.groupBy("source", "run_month", "id").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_feed.join(first, "id")
+    first = F.min("run_month").over(Window.partitionBy("id"))
+    joined = per_feed.withColumn("first_month", first)
     return joined.groupBy("source", "run_month").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("posts"),

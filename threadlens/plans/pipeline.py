@@ -22,6 +22,7 @@ from ..operators.labels import explode_labels, route_categorized, route_uncatego
 from ..operators.merge import merge_coalesce
 from ..operators.snapshots import landed_to_state, merge_snapshots, snapshot_rows
 from ..schemas import BRONZE_COLUMNS, LANDING_COLUMNS
+from ..session import ensure_checkpoint_dir
 
 # Epoch seconds beyond this many are not a plausible post time and would
 # overflow the microsecond timestamp; they read as NULL.
@@ -162,14 +163,22 @@ def silver_enriched(base: DataFrame, as_of) -> DataFrame:
 
 
 def enriched_from_bronze(bronze: DataFrame, taxonomy: Taxonomy, models: tuple[str, ...],
-                         as_of) -> DataFrame:
+                         as_of, materialize: bool = False) -> DataFrame:
     """Bronze to enriched, tagging only the rows that survive the dedup.
 
     The folded-text dedup needs only the merged text, and tagging is
     row-wise, so deduplicating first gives the same rows while the costly
-    keyword and regex work runs once, on fewer rows.
+    keyword and regex work runs once, on fewer rows.  The dedup reads its
+    input twice (winners, then the rows carrying them); ``materialize``
+    checkpoints that input to the shared checkpoint folder first, so an
+    upstream that is itself a chain of shuffles (the bronze merge built
+    from the raw tables) runs once rather than twice.
     """
-    kept = dedup_base(_base_text(bronze))
+    rows = _base_text(bronze)
+    if materialize:
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
+    kept = dedup_base(rows)
     return conform_enriched(_base_enrich(kept, taxonomy, models), as_of)
 
 
@@ -187,7 +196,7 @@ def base_from_root(spark: SparkSession, root: str) -> DataFrame:
 def enriched_from_root(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     as_of = as_of or default_as_of(spark, root)
     return enriched_from_bronze(bronze_from_root(spark, root), load_taxonomy_table(spark, root),
-                                load_model_list(spark, root), as_of)
+                                load_model_list(spark, root), as_of, materialize=True)
 
 
 def categorized_from_root(spark: SparkSession, root: str) -> DataFrame:

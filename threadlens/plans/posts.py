@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.extract import extract_model
 from ..functions.taxonomy import with_categories
@@ -86,14 +86,22 @@ def flair_issue_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subreddit_issue_share(spark: SparkSession, root: str) -> DataFrame:
-    """Posts per (forum, label) and their share of the forum's posts."""
+    """Posts per (forum, label) and their share of the forum's posts.
+
+    Each post contributes one row per label plus one total row, so a single
+    aggregation yields both counts; the forum total is then attached by a
+    window over the aggregated rows (one small group per forum).
+    """
     posts = _posts_with_labels(spark, root)
-    per_label = (posts.select("subreddit", F.explode("labels").alias("issue"))
-                      .groupBy("subreddit", "issue").agg(F.count(F.lit(1)).alias("posts")))
-    totals = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("__total"))
-    return (per_label.join(totals, per_label["subreddit"].eqNullSafe(totals["subreddit"]))
-                     .select(per_label["subreddit"], "issue", "posts",
-                             (F.col("posts") / F.col("__total")).alias("share")))
+    entries = F.concat(
+        F.transform("labels", lambda l: F.struct(l.alias("issue"), F.lit(False).alias("is_total"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("issue"), F.lit(True).alias("is_total"))))
+    counts = (posts.select("subreddit", F.explode(entries).alias("e"))
+                   .groupBy("subreddit", F.col("e.issue").alias("issue"), F.col("e.is_total").alias("is_total"))
+                   .agg(F.count(F.lit(1)).alias("posts")))
+    total = F.max(F.when(F.col("is_total"), F.col("posts"))).over(Window.partitionBy("subreddit"))
+    return (counts.withColumn("__total", total).filter(~F.col("is_total"))
+                  .select("subreddit", "issue", "posts", (F.col("posts") / F.col("__total")).alias("share")))
 
 
 def upvote_ratio_by_issue(spark: SparkSession, root: str) -> DataFrame:
