@@ -7,9 +7,13 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: calendar helpers are written against UTC,
-# and adaptive execution re-plans shuffles (partition coalescing, skew
-# splitting) from runtime statistics.
+# adaptive execution re-plans shuffles (partition coalescing, skew
+# splitting) from runtime statistics, and streaming state (the distinct
+# (label, post) pairs of the running counts grow with the data) lives in
+# RocksDB on local disk rather than on the JVM heap.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
