@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..functions.calendar import utc_month
 from ..schemas import LANDING, LANDING_COLUMNS
@@ -42,11 +42,14 @@ def _feeds(spark, root) -> DataFrame:
 
 def landing_records(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Kept child posts labelled with their feed and run month."""
-    run_start = pages.groupBy("crawl_id").agg(F.min("fetched_at").alias("__first"))
-    paged = pages.join(feeds, "endpoint", "inner")
+    # A crawl has one endpoint, so the feed join keeps or drops whole crawls
+    # and the crawl's first fetch can be taken after it, in the same
+    # per-crawl partitioning as the stop rules.
+    paged = (pages.join(feeds, "endpoint", "inner")
+                  .withColumn("__first", F.min("fetched_at").over(Window.partitionBy("crawl_id"))))
     ruled = L.apply_stop_rules(L.page_flags(paged), F.col("feed_max_posts")).filter(F.col("kept"))
-    posts = L.parse_listing(ruled, keep=("request_id", "crawl_id", "endpoint", "page_no", "feed"))
-    with_month = posts.join(run_start, "crawl_id")
+    with_month = L.parse_listing(ruled, keep=("request_id", "crawl_id", "endpoint", "page_no", "feed",
+                                              "__first"))
     cols = [c for c in LANDING_COLUMNS if c != "source"]
     return with_month.select("request_id", "position", *cols, F.col("feed").alias("source"),
                              utc_month("__first").alias("run_month"))
