@@ -179,3 +179,10 @@ def test_sql_text_and_column_paths_agree(spark):
     assert out[0].sql_cat == "Quote's, Inch"
     assert out[1].sql_model == "R3"
     assert out[3].sql_model == "A\\B"
+
+
+def test_join_labels_round_trips_split(spark):
+    from threadlens.functions.taxonomy import join_labels
+    df = spark.createDataFrame([(["Engine", "Wheels, Tires"],), ([],)], "labels array<string>")
+    out = [r[0] for r in df.select(join_labels("labels")).collect()]
+    assert out == ["Engine, Wheels, Tires", ""]

@@ -276,3 +276,17 @@ def test_config_tables_load_in_order(spark, taxonomy_df, models_df):
     assert tax.names[0] == "Engine" and tax.names[3] == "Wheels, Tires, Alignment"
     assert load_models(models_df)[:3] == ("R3", "R5", "V5")
     assert P.MAX_EPOCH_SECONDS > 0
+
+
+def test_outer_join_suffixes_and_null_keys(spark):
+    from threadlens.operators.merge import outer_join
+    history = spark.createDataFrame([("a", "h1", 1), (None, "hn", 2), ("a", "h2", 3)],
+                                    "id string, title string, only_h int")
+    fresh = spark.createDataFrame([("a", "f1", "x"), (None, "fn", "y"), ("b", "fb", "z")],
+                                  "id string, title string, only_f string")
+    out = outer_join(history, fresh)
+    assert out.columns == ["id", "title_csv", "only_h", "title_json", "only_f"]
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
+    want = sorted([("a", "h1", 1, "f1", "x"), ("a", "h2", 3, "f1", "x"), (None, "hn", 2, "fn", "y"),
+                   ("b", None, None, "fb", "z")], key=repr)
+    assert got == want

@@ -124,6 +124,11 @@ def with_categories(df: DataFrame, text_col: str, taxonomy: Taxonomy,
               .drop(tmp))
 
 
+def join_labels(labels, sep: str = ", ") -> Column:
+    """A label array as one text, labels separated by ``sep``."""
+    return F.array_join(col(labels), sep)
+
+
 def split_labels(categories, sep: str = ",") -> Column:
     """Joined categories to labels: split at every comma, trim spaces, drop empties.
 

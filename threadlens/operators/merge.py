@@ -7,6 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 
+def outer_join(history: DataFrame, fresh: DataFrame, key: str = "id",
+               suffixes: tuple[str, str] = ("_csv", "_json")) -> DataFrame:
+    """Full outer join on ``key`` with NULL matching NULL.
+
+    The key comes out once (the history value, else the fresh one); every
+    other column both sides share gets the side's suffix; columns of one
+    side only keep their names.  Repeated keys multiply, as in any join.
+    """
+    left, right = suffixes
+    shared = [c for c in history.columns if c in fresh.columns and c != key]
+    if key not in history.columns or key not in fresh.columns:
+        raise ValueError(f"both sides need the key column {key!r}")
+    h = history.select(*[F.col(c).alias(c + left if c in shared else c) for c in history.columns
+                         if c != key], F.col(key).alias("__hk"))
+    f = fresh.select(*[F.col(c).alias(c + right if c in shared else c) for c in fresh.columns
+                       if c != key], F.col(key).alias("__fk"))
+    joined = h.join(f, F.col("__hk").eqNullSafe(F.col("__fk")), "full")
+    rest = [c for c in joined.columns if c not in ("__hk", "__fk")]
+    return joined.select(F.coalesce("__hk", "__fk").alias(key), *rest)
+
+
 def merge_coalesce(history: DataFrame, fresh: DataFrame, key: str = "id") -> DataFrame:
     """Full outer join on ``key`` (NULL matches NULL); fresh values win unless NULL.
 
