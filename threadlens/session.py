@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoints cut lineage inside a job; Spark removes its own checkpoint
+    # files once the frames using them are gone, so repeated runs do not
+    # pile copies up on the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
