@@ -186,3 +186,13 @@ def test_join_labels_round_trips_split(spark):
     df = spark.createDataFrame([(["Engine", "Wheels, Tires"],), ([],)], "labels array<string>")
     out = [r[0] for r in df.select(join_labels("labels")).collect()]
     assert out == ["Engine, Wheels, Tires", ""]
+
+
+def test_missing_tokens_sql_and_column_paths_agree(spark):
+    from threadlens.functions.text import MISSING_TOKENS
+    values = list(MISSING_TOKENS) + [None, " NA", "na", "it's", "a\\b", "None "]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    out = df.select(null_if_missing("v").alias("a"), null_if_missing(F.col("v")).alias("b")).collect()
+    assert [r.a for r in out] == [r.b for r in out]
+    assert [r.a for r in out][:len(MISSING_TOKENS) + 1] == [None] * (len(MISSING_TOKENS) + 1)
+    assert [r.a for r in out][len(MISSING_TOKENS) + 1:] == [" NA", "na", "it's", "a\\b", "None "]

@@ -54,7 +54,14 @@ def prefix_permalink(c, base: str) -> Column:
 
 
 def null_if_missing(c, tokens=MISSING_TOKENS) -> Column:
-    """NULL where the whole text is one of the missing-value tokens."""
+    """NULL where the whole text is one of the missing-value tokens.
+
+    Given a column name, the test is compiled from SQL text in one step.
+    """
+    if isinstance(c, str) and tokens:
+        ref = sql_name(c)
+        listed = ", ".join(sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN NOT ({ref} IN ({listed})) THEN {ref} END")
     c = col(c)
     return F.when(~c.isin(*tokens), c)
 
