@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import json
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -290,3 +291,18 @@ def test_outer_join_suffixes_and_null_keys(spark):
     want = sorted([("a", "h1", 1, "f1", "x"), ("a", "h2", 3, "f1", "x"), (None, "hn", 2, "fn", "y"),
                    ("b", None, None, "fb", "z")], key=repr)
     assert got == want
+
+
+def test_keyword_overlap_brute_force(spark, scratch_dir):
+    from threadlens.plans.posts import taxonomy_keyword_overlap
+    # A made-up taxonomy with an empty keyword, a keyword shared by two
+    # categories, non-ASCII text and a repeated row.
+    rows = [("A", 1, "ac", 1), ("A", 1, "", 2), ("B", 2, "rack", 1), ("B", 2, "ac", 2),
+            ("C", 3, "20″ rim", 1), ("D", 4, "rim", 1), ("D", 4, "rim", 1), ("E", 5, "ü", 1),
+            ("F", 6, "glühbirne", 1)]
+    spark.createDataFrame(rows, "category string, category_rank int, keyword string, keyword_rank int") \
+        .write.parquet(os.path.join(scratch_dir, "issue_keywords.parquet"))
+    got = sorted(tuple(r) for r in taxonomy_keyword_overlap(spark, scratch_dir).collect())
+    kws = sorted({(c, k) for c, _, k, _ in rows})
+    want = sorted({(ka, ca, kb, cb) for ca, ka in kws for cb, kb in kws if ca != cb and ka in kb})
+    assert got == want
