@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.stored import stored
@@ -85,20 +85,25 @@ class Windows:
 
 
 def _run_rows(windows: Windows, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All runs: where they begin, how many windows they have, minimiser and a hash of their content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, hashes = [], [], []
+            rows: list[np.ndarray] = []
+            columns: list[tuple[np.ndarray, ...]] = []
             for i, t in enumerate(utf8(batch.column(text))):
-                first, minimiser, _ = windows.runs(windows.units(t)[1])
-                rows.append(np.full(len(first), i))
-                firsts.append(first)
-                hashes.append(minimiser)
+                values = windows.units(t)[1]
+                first, minimiser, _ = windows.runs(values)
+                if len(first):
+                    last = np.append(first[1:], len(values) - windows.size + 1)
+                    content = span_hashes(values, first, last + windows.size - 1)
+                    rows.append(np.full(len(first), i))
+                    columns.append((first.astype("i4"), (last - first).astype("i4"), minimiser.view("i8"), content.view("i8")))
             if rows:
                 take = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_a").take(take), batch.column("_b").take(take),
-                     pa.array(np.concatenate(firsts).astype("i4")), pa.array(np.concatenate(hashes).view("i8"))],
-                    ["_a", "_b", "first", "minimiser"])
+                     *(pa.array(np.concatenate(c)) for c in zip(*columns))],
+                    ["_a", "_b", "first", "windows", "minimiser", "content"])
 
     return run
 
@@ -111,16 +116,19 @@ def _packed_runs(windows: Windows, text: str) -> Callable[[Iterator[pa.RecordBat
             for i, t in enumerate(utf8(batch.column(text))):
                 wanted = dict(zip(batch.column("_firsts")[i].as_py(), batch.column("_parts")[i].as_py()))
                 plain, values, begins = windows.units(t)
-                first, minimiser, place = windows.runs(values)
-                last = np.append(first[1:], len(values) - windows.size + 1)
-                for k in np.flatnonzero(np.isin(first, list(wanted))):
-                    parts = min(wanted[int(first[k])], windows.size)
-                    starts = np.arange(first[k], last[k])
-                    part = (place[k] - starts) * parts // windows.size
-                    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(starts)]
-                    for a, b in zip(cuts, cuts[1:]):
-                        s, e = int(starts[a]), int(starts[b - 1]) + windows.size
-                        out.append((i, s, b - a, int(minimiser[k].view(np.int64)), int(part[a]), plain[begins[s]:begins[e]]))
+                first, minimiser, place = (x.tolist() for x in windows.runs(values))
+                last = [*first[1:], len(values) - windows.size + 1]
+                for start, end, gram, at in zip(first, last, minimiser, place):
+                    if (parts := wanted.get(start)) is None:
+                        continue
+                    # A hot minimiser's windows are dealt out by where it stands in them.
+                    cuts = [start, end]
+                    if parts > 1:
+                        part = (at - np.arange(start, end)) * min(parts, windows.size) // windows.size
+                        cuts = [start, *(start + 1 + np.flatnonzero(np.diff(part))).tolist(), end]
+                    for s, e in zip(cuts, cuts[1:]):
+                        out.append((i, s, e - s, gram - (1 << 63), (at - s) * min(parts, windows.size) // windows.size,
+                                    plain[begins[s]:begins[e + windows.size - 1]]))
             if out:
                 row, start, count, minimiser, part, body = zip(*out)
                 take = pa.array(row)
@@ -132,7 +140,7 @@ def _packed_runs(windows: Windows, text: str) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-def _judged(repeated: Callable[[list[bytes]], list[np.ndarray]], most: int = 30_000_000):
+def _judged(repeated: Callable[[list[bytes]], list[np.ndarray]], most: int = 1_000_000):
     """Judge whole buckets, some at a time; rows come ordered by bucket.
 
     ``repeated`` gets the different strings of some buckets and tells for
@@ -184,16 +192,22 @@ def repeated_runs(docs: DataFrame, windows: Windows, repeated: Callable[[list[by
     """
     docs = docs.withColumns({"_a": F.xxhash64(key, text), "_b": F.hash(text, key)})
     slim = docs.select("_a", "_b", text)
-    runs = stored(slim.mapInArrow(_run_rows(windows, text), "_a long, _b int, first int, minimiser long"), f"{name}-runs")
-    common = runs.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = (runs.join(common, "minimiser").groupBy("_a", "_b")
-              .agg(F.collect_list("first").alias("_firsts"),
-                   F.collect_list(F.ceil(F.col("n") / BUCKET).cast("int")).alias("_parts")))
+    runs = slim.mapInArrow(_run_rows(windows, text),
+                           "_a long, _b int, first int, windows int, minimiser long, content long")
+    same = Window.partitionBy("minimiser")
+    # Where all runs of a minimiser are copies of one, there is nothing left to compare.
+    shared = stored(runs.withColumns({"n": F.count("*").over(same),
+                                      "whole": F.min("content").over(same) == F.max("content").over(same)})
+                    .where("n > 1").select("_a", "_b", "first", "windows", "whole",
+                                           F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), f"{name}-shared")
+    wanted = shared.where("NOT whole").groupBy("_a", "_b").agg(
+        F.collect_list("first").alias("_firsts"), F.collect_list("parts").alias("_parts"))
     packed = slim.join(wanted, ["_a", "_b"]).mapInArrow(
         _packed_runs(windows, text), "_a long, _b int, first int, windows int, minimiser long, part int, body binary")
     judged = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
               .mapInArrow(_judged(repeated), "_a long, _b int, first int, windows int, flags binary"))
-    found = judged.groupBy("_a", "_b").agg(F.collect_set(F.struct("first", "windows", "flags")).alias("runs"))
+    whole = shared.where("whole").select("_a", "_b", "first", "windows", F.lit(None).cast("binary").alias("flags"))
+    found = whole.union(judged).groupBy("_a", "_b").agg(F.collect_set(F.struct("first", "windows", "flags")).alias("runs"))
     return docs.join(found, ["_a", "_b"], "left").drop("_a", "_b")
 
 

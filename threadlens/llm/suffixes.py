@@ -18,6 +18,7 @@ from threadlens.llm.repeats import BYTE_VALUES, Windows, covered, repeated_runs
 from threadlens.llm.text import add_columns, documents, utf8
 
 LENGTH = 200
+GRAM = 80  # bytes of a minimiser: long enough that only passages share one
 
 
 def _names(keys: np.ndarray) -> tuple[np.ndarray, int]:
@@ -105,9 +106,9 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, key: str = "doc_
     unbroken removed stretches. Strings stay inside a document; all copies
     go. Shorter, empty and null texts lose nothing. Rows that repeat count
     as copies. Other columns pass through; those named like a new one are
-    replaced. ``length`` is 16 or more.
+    replaced..
     """
-    found = repeated_runs(docs.drop("runs"), Windows(length, 16, _bytes), repeated_strings(length), "bytes", key, text)
+    found = repeated_runs(docs.drop("runs"), Windows(length, min(GRAM, length), _bytes), repeated_strings(length), "bytes", key, text)
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = []
