@@ -196,3 +196,17 @@ def test_missing_tokens_sql_and_column_paths_agree(spark):
     assert [r.a for r in out] == [r.b for r in out]
     assert [r.a for r in out][:len(MISSING_TOKENS) + 1] == [None] * (len(MISSING_TOKENS) + 1)
     assert [r.a for r in out][len(MISSING_TOKENS) + 1:] == [" NA", "na", "it's", "a\\b", "None "]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from threadlens.functions.text import number_text, parse_double, parse_integer_text
+    df = spark.createDataFrame([("123\n",), ("123",)], "t string")
+    assert [tuple(r) for r in df.select(parse_double("t"), parse_integer_text("t")).collect()] == [(None, None), (123.0, 123)]
+    small = spark.createDataFrame([(0.0008447179488895173,), (1.5e-9,), (0.5,)], "x double")
+    assert all(r[0] == float(r[1]) and "E" not in r[1] for r in small.select("x", number_text("x")).collect())
+
+
+def test_a_final_sigma_is_the_same_letter(spark):
+    from threadlens.functions.terms import terms
+    df = spark.createDataFrame([("ΟΔΟΣ οδοσ",)], "t string")
+    assert len(set(df.select(terms("t")).first()[0])) == 1

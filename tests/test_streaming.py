@@ -86,3 +86,16 @@ def test_streams_resume_without_loss_or_repeats(spark):
     p1 = last.filter(F.col("id") == "p1").collect()[0]
     assert p1.num_comments == 9 and p1.runs == 2
     assert last.select(*LANDING_COLUMNS).count() == 4
+
+
+def test_streams_read_a_table_of_part_files_whole(spark, scratch_dir):
+    root = data_root("sf0.001")
+    single = spark.read.parquet(f"{root}/landed_posts.parquet")
+    single.repartition(3).write.parquet(f"{scratch_dir}/tables/landed_posts.parquet")
+    spark.read.parquet(f"{root}/issue_keywords.parquet").write.parquet(f"{scratch_dir}/tables/issue_keywords.parquet")
+    for name in ("incremental_landing_stream", "streaming_post_upsert", "streaming_issue_counts", "streaming_trending_issues"):
+        run = getattr(jobs, name)
+        parts = run(spark, f"{scratch_dir}/tables", workdir=f"{scratch_dir}/{name}-parts")
+        whole = run(spark, root, workdir=f"{scratch_dir}/{name}-whole")
+        assert parts.count() > 0
+        assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty(), name

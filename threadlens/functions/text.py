@@ -10,9 +10,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "n/a",
 
 # A decimal number as text: optional sign, digits with an optional
 # fraction, optional exponent.  Anything else is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer as the staging loader reads it: spaces, sign, ASCII digits.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def col(c) -> Column:
@@ -92,9 +92,10 @@ def number_text(c) -> Column:
     """
     c = col(c)
     plain = c.cast("string")
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$", ".0")
+    # Below 1 a double's 17 digits may end beyond the 18th decimal place.
+    decimal = F.when(F.abs(c) < 1, c.try_cast("decimal(38,37)").cast("string")).otherwise(
+        c.try_cast("decimal(38,18)").cast("string"))
+    as_decimal = F.regexp_replace(F.regexp_replace(decimal, "0+$", ""), r"\.$", ".0")
     return F.when(c.isNull(), None).when(
         plain.contains("E") & (F.abs(c) < F.lit(1e15)) & (F.abs(c) >= F.lit(1e-18)),
         as_decimal).otherwise(plain)

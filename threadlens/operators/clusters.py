@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions.text import concat_text, fold
 from ..session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 100
-
 
 def text_links(posts: DataFrame, min_body: int = 40) -> DataFrame:
     """(id, key) edges: the folded full text, and the folded body if long enough."""
@@ -30,13 +28,13 @@ def text_links(posts: DataFrame, min_body: int = 40) -> DataFrame:
     return posts.select("id", F.explode(keys).alias("key"))
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(id, label) with label the smallest id of the id's component."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = (edges.join(labels, "id")
                           .groupBy("key").agg(F.min("label").alias("klabel")))
         offered = (edges.join(key_label, "key")
@@ -49,13 +47,11 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         labels = updated.drop("__moved")
         if moved == 0:
             return labels
-    raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
 
 
-def repost_clusters(posts: DataFrame, min_body: int = 40,
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def repost_clusters(posts: DataFrame, min_body: int = 40) -> DataFrame:
     """id, cluster_id (smallest id of its component) and cluster_size."""
-    labels = connected_labels(text_links(posts, min_body), max_rounds)
+    labels = connected_labels(text_links(posts, min_body))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
                   .select("id", F.col("label").alias("cluster_id"), "cluster_size"))

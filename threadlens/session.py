@@ -51,13 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Reads ``spark.checkpoint.dir`` (or the directory set on the context);
-    falls back to the SQL warehouse folder, which a cluster also places on
-    shared storage.
+    a local session may do without and uses its warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 

@@ -16,12 +16,11 @@ _MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
 class KeyCheckError(ValueError):
-    """Raised when staged rows break a table's key; nothing was written."""
+    """Raised when staged rows break a table's key; ``offending`` is the table that lists the keys."""
 
-    def __init__(self, table: str, offending: list):
+    def __init__(self, table: str, offending: str):
         self.offending = offending
-        shown = ", ".join(repr(k) for k in offending)
-        super().__init__(f"key check failed for {table}: offending ids {shown}")
+        super().__init__(f"key check failed for {table}: all offending ids are in the table {offending}")
 
 
 def read_table(spark: SparkSession, path: str, jdbc: dict | None = None) -> DataFrame:
@@ -46,12 +45,10 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a storage fault raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def key_violations(df: DataFrame, key: str = "id", folded: bool = True) -> DataFrame:
@@ -65,18 +62,20 @@ def key_violations(df: DataFrame, key: str = "id", folded: bool = True) -> DataF
 
 
 def reload_table(df: DataFrame, path: str, key: str | None = None,
-                 keep_schema: bool = True, shown_keys: int = 20) -> None:
+                 keep_schema: bool = True) -> None:
     """Truncate and refill a table, keeping its schema, under an optional key check.
 
     The check runs before anything is written; on failure ``KeyCheckError``
-    names (up to ``shown_keys``) offending keys and the old rows stay.
+    names the table beside this one that lists every offending key, and the
+    old rows stay.
     """
     spark = df.sparkSession
     if key is not None:
-        bad = [r["key"] for r in key_violations(df, key).limit(shown_keys).collect()]
-        if bad:
-            raise KeyCheckError(path, bad)
-    if keep_schema and table_exists(spark, path):
+        listed = f"{path}_offending_keys"
+        key_violations(df, key).write.mode("overwrite").parquet(listed)
+        if not spark.read.parquet(listed).isEmpty():
+            raise KeyCheckError(path, listed)
+    if keep_schema and path_exists(spark, path):
         schema = spark.read.parquet(path).schema
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     df.write.mode("overwrite").parquet(path)

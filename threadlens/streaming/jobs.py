@@ -12,23 +12,26 @@ from ..operators.snapshots import landed_to_state, merge_snapshots, snapshot_row
 from ..plans import pipeline as P
 from ..schemas import LANDED
 from ..session import job_dir
-from .versioned import VersionedTable
+from ..sources.tables import path_exists
+from .increments import BatchIncrements
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = "landed_posts.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed records as a stream of Parquet files with the declared schema.
 
-    ``folder`` holds the files; ``file_glob`` selects them by name (the
-    default picks the landed table of a table folder; pass None to take
-    every file of a landing folder).
+    ``folder`` holds the table; ``file_glob`` names it (the default is the
+    landed table of a table folder; pass None to take every file of a
+    landing folder). A table may be one file or a folder of part files.
     """
     reader = spark.readStream.schema(LANDED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if not file_glob:
+        return reader.parquet(folder)
+    # As a pattern, the path takes in a single file as well as a folder's files.
+    pattern = file_glob if set(file_glob) & set("*?[{") else f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -62,22 +65,21 @@ def incremental_landing_stream(spark: SparkSession, root: str, workdir: str | No
 def streaming_post_upsert(spark: SparkSession, root: str, workdir: str | None = None,
                           file_glob: str | None = "landed_posts.parquet",
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each batch of landed records into the current-post table by id."""
+    """Merge landed records into the current-post table by id.
+
+    Each batch stores only its own reduced rows. The merge gives the same
+    table in any order, so reading merges the increments.
+    """
     workdir = workdir or job_dir(spark, "streaming_post_upsert", root)
-    table = VersionedTable(f"{workdir}/current")
+    table = BatchIncrements(f"{workdir}/current")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = table.latest(batch.sparkSession, before=batch_id)
-        state = landed_to_state(batch)
-        merged = merge_snapshots(state if current is None else current.unionByName(state))
-        table.commit(merged, batch_id)
+        table.write(merge_snapshots(landed_to_state(batch)), batch_id)
 
     stream = landed_stream(spark, root, file_glob, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge_batch), f"{workdir}/checkpoint")
-    latest = table.latest(spark)
-    if latest is None:
-        return spark.createDataFrame([], P.current_posts(spark.createDataFrame([], LANDED)).schema)
-    return snapshot_rows(latest)
+    empty = merge_snapshots(landed_to_state(spark.createDataFrame([], LANDED)))
+    return snapshot_rows(merge_snapshots(table.read(spark, empty.schema)))
 
 
 # ---- running label counts ----------------------------------------------------
@@ -103,8 +105,10 @@ def streaming_issue_counts(spark: SparkSession, root: str, workdir: str | None =
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
+    if not path_exists(spark, result):
+        spark.createDataFrame([], "issue string, posts bigint").write.parquet(result)
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{workdir}/checkpoint")
-    return spark.read.parquet(result)
+    return spark.read.schema("issue string, posts bigint").parquet(result)
 
 
 # ---- daily trend with late rows ---------------------------------------------
@@ -133,20 +137,14 @@ def streaming_trending_issues(spark: SparkSession, root: str, workdir: str | Non
     """
     workdir = workdir or job_dir(spark, "streaming_trending_issues", root)
     taxonomy = P.load_taxonomy_table(spark, root)
-    table = VersionedTable(f"{workdir}/posts")
+    table = BatchIncrements(f"{workdir}/posts")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = table.latest(batch.sparkSession, before=batch_id)
-        fresh = _post_day_state(_labels_of(batch, taxonomy).select("id", "created_utc", "labels"))
-        merged = fresh if current is None else _post_day_state(current.unionByName(fresh))
-        table.commit(merged, batch_id)
+        table.write(_post_day_state(_labels_of(batch, taxonomy).select("id", "created_utc", "labels")), batch_id)
 
     stream = landed_stream(spark, root, file_glob, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge_batch), f"{workdir}/checkpoint")
-    latest = table.latest(spark)
-    if latest is None:
-        return spark.createDataFrame([], "issue_date date, issue string, posts bigint")
-    return trend_from_state(latest)
+    return trend_from_state(_post_day_state(table.read(spark, "id string, created_utc double, labels array<string>")))
 
 
 # ---- the final results in SQL (DuckDB, source tables as views) ------------
