@@ -43,8 +43,10 @@ def ngrams(text: bytes, size: int = WORDS) -> np.ndarray:
 
 
 def in_order(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Common n-grams last, otherwise by hash."""
-    last = np.isin(grams, common)
+    """Common n-grams last, otherwise by hash; ``common`` ascends."""
+    if not len(common):
+        return grams
+    last = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
     return np.concatenate([grams[~last], grams[last]])
 
 
@@ -221,7 +223,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     # At most COMMON times the usual number of n-grams in a text, whatever the corpus's size.
     often = (docs.mapInArrow(common_ngrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
              .where(F.col("n") * 20 > total))
-    common = np.array([r["gram"] for r in often.collect()], np.int64).view(np.uint64)
+    common = np.sort(np.array([r["gram"] for r in often.collect()], np.int64).view(np.uint64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
