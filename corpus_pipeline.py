@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from threadlens.llm.ngram_join import near_duplicates
 from threadlens.llm.packing import pack_documents
 from threadlens.llm.pii import find_personal_data, redact
-from threadlens.llm.quality import quality_rules
+from threadlens.llm.quality import only_kept
 from threadlens.llm.stored import stored
 from threadlens.llm.suffixes import remove_repeated_text
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality_rules(docs).where("kept").select(docs.columns)
+    return only_kept(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -124,6 +124,17 @@ def quality_rules(docs: DataFrame, text: str = "text", lang: str | None = "lang"
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
 
 
+def only_kept(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with their own columns.
+
+    A filter on the verdict would be moved below the steps that build the
+    word arrays, which would then be built anew for every word. A row number
+    in the filter keeps it above them.
+    """
+    judged = quality_rules(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept AND _row >= 0").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_rules(documents(spark, root).select("doc_id", "text", "lang")).select(
