@@ -39,7 +39,8 @@ def ngrams(text: bytes, size: int = WORDS) -> np.ndarray:
     letters = np.frombuffer(b" ".join([*words, b""]), np.uint8)
     ends = np.flatnonzero(letters == 32)
     hashes = span_hashes(BYTE_VALUES[letters], np.concatenate([[0], ends[:-1] + 1]), ends)
-    return np.unique(gram_hashes(hashes, min(size, len(words))))
+    grams = np.sort(gram_hashes(hashes, min(size, len(words))))
+    return grams[np.append(True, grams[1:] != grams[:-1])]
 
 
 def in_order(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
