@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.stored import stored
@@ -194,12 +194,15 @@ def repeated_runs(docs: DataFrame, windows: Windows, repeated: Callable[[list[by
     slim = docs.select("_a", "_b", text)
     runs = slim.mapInArrow(_run_rows(windows, text),
                            "_a long, _b int, first int, windows int, minimiser long, content long")
-    same = Window.partitionBy("minimiser")
-    # Where all runs of a minimiser are copies of one, there is nothing left to compare.
-    shared = stored(runs.withColumns({"n": F.count("*").over(same),
-                                      "whole": F.min("content").over(same) == F.max("content").over(same)})
-                    .where("n > 1").select("_a", "_b", "first", "windows", "whole",
-                                           F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), f"{name}-shared")
+    # Counted before they are shuffled, so that a very common minimiser is no single task. Written, so that
+    # Spark knows the table's size and can split a common minimiser's runs in the join.
+    common = stored(runs.groupBy("minimiser").agg(F.count("*").alias("n"), F.min("content").alias("least"),
+                                                  F.max("content").alias("most"))
+                    # Where all runs of a minimiser are copies of one, there is nothing left to compare.
+                    .where("n > 1").select("minimiser", F.expr("least = most").alias("whole"),
+                                           F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), f"{name}-common")
+    shared = stored(runs.drop("content").join(common, "minimiser")
+                    .select("_a", "_b", "first", "windows", "whole", "parts"), f"{name}-shared")
     wanted = shared.where("NOT whole").groupBy("_a", "_b").agg(
         F.collect_list("first").alias("_firsts"), F.collect_list("parts").alias("_parts"))
     packed = slim.join(wanted, ["_a", "_b"]).mapInArrow(
@@ -211,12 +214,24 @@ def repeated_runs(docs: DataFrame, windows: Windows, repeated: Callable[[list[by
     return docs.join(found, ["_a", "_b"], "left").drop("_a", "_b")
 
 
-def covered(size: int, count: int, runs: list[dict] | None) -> np.ndarray:
-    """Which of a text's ``count`` units lie in a repeated window of ``size`` units."""
-    change = np.zeros(count + 1, np.int32)
-    for run in runs or []:
-        where = np.arange(run["windows"]) if run["flags"] is None else np.flatnonzero(
-            np.unpackbits(np.frombuffer(run["flags"], np.uint8), count=run["windows"]))
-        change[run["first"] + where] += 1
-        change[run["first"] + where + size] -= 1
-    return np.cumsum(change)[:-1] > 0
+def covered(size: int, counts: list[int], runs: pa.ListArray) -> Iterator[np.ndarray | None]:
+    """For each text with its number of units: which of them lie in a repeated window of ``size`` units.
+
+    None where no window repeats.
+    """
+    offsets, fields = runs.offsets.to_numpy(), runs.values
+    firsts, windows = fields.field("first").to_numpy(), fields.field("windows").to_numpy()
+    flags, whole = fields.field("flags"), fields.field("flags").is_null().to_numpy(zero_copy_only=False)
+    for count, begin, end in zip(counts, offsets, offsets[1:]):
+        if begin == end:
+            yield None
+            continue
+        change = np.zeros(count + 1, np.int32)
+        every = begin + np.flatnonzero(whole[begin:end])
+        np.add.at(change, firsts[every], 1)
+        np.add.at(change, firsts[every] + windows[every] + size - 1, -1)
+        for k in (begin + np.flatnonzero(~whole[begin:end])).tolist():
+            where = firsts[k] + np.flatnonzero(np.unpackbits(np.frombuffer(flags[k].as_py(), np.uint8), count=windows[k]))
+            change[where] += 1
+            change[where + size] -= 1
+        yield np.cumsum(change)[:-1] > 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +65,10 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, key: str = "doc
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = []
-        for t, runs in zip(utf8(batch.column(text)), batch.column("runs")):
-            words = t.split()
-            gone = covered(window, len(words), runs.as_py())
-            kept = b" ".join([w for w, g in zip(words, gone) if not g]) if gone.any() else b" ".join(words)
-            rows.append((len(words), int(gone.sum()), kept))
+        texts = [t.split() for t in utf8(batch.column(text))]
+        for words, gone in zip(texts, covered(window, [len(words) for words in texts], batch.column("runs"))):
+            kept = words if gone is None else compress(words, (~gone).tolist())
+            rows.append((len(words), 0 if gone is None else int(np.count_nonzero(gone)), b" ".join(kept)))
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
 
     return add_columns(found, "n_words long, n_removed long, kept string", columns).drop("runs")

@@ -106,16 +106,19 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, key: str = "doc_
     unbroken removed stretches. Strings stay inside a document; all copies
     go. Shorter, empty and null texts lose nothing. Rows that repeat count
     as copies. Other columns pass through; those named like a new one are
-    replaced..
+    replaced.
     """
     found = repeated_runs(docs.drop("runs"), Windows(length, min(GRAM, length), _bytes), repeated_strings(length), "bytes", key, text)
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = []
-        for t, runs in zip(utf8(batch.column(text)), batch.column("runs")):
-            gone = covered(length, len(t), runs.as_py())
-            kept = np.frombuffer(t, np.uint8)[~gone].tobytes() if gone.any() else t
-            rows.append((len(t), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), kept))
+        texts = list(utf8(batch.column(text)))
+        for t, gone in zip(texts, covered(length, [len(t) for t in texts], batch.column("runs"))):
+            if gone is None:
+                rows.append((len(t), 0, 0, t))
+                continue
+            spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
+            rows.append((len(t), int(np.count_nonzero(gone)), spans, np.frombuffer(t, np.uint8)[~gone].tobytes()))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
 
