@@ -217,6 +217,27 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest(df.limit(0), df.limit(0)).isEmpty()
 
 
+def _check_neighbours(spark, vectors, asked):
+    """All results are there, and nine in ten are among the 20 best."""
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = neighbours.nearest(df, df.where(f"id % {asked} = 0")).collect()
+    k, queries = min(20, len(vectors) - 1), range(0, len(vectors), asked)
+    assert Counter(r.query_id for r in found) == {i: k for i in queries}
+    best = {i: np.sort(np.delete(vectors @ vectors[i], i))[-k] for i in queries}
+    assert sum(r.score >= best[r.query_id] - 1e-9 for r in found) >= 0.9 * len(found)
+
+
+def test_neighbours_of_a_small_table_are_all_others(spark):
+    _check_neighbours(spark, np.random.default_rng(4).normal(size=(10, 32)), 1)
+
+
+def test_one_long_vector_leaves_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10
+    _check_neighbours(spark, vectors, 60)
+
+
 def test_main_text(spark):
     page = lambda n, body: (n, f"http://news.example.com/{n}", f"""<html><head><title>T</title><style>p{{}}</style></head><body>
         <div id=top>Always the same</div><nav><a href=x>Home</a></nav><div class="cookie-notice">Accept</div>{body}

@@ -1,10 +1,11 @@
 """Nearest neighbours by inner product through multi-index hashing.
 
 A rotation learned from a sample turns vectors into 64-bit codes whose
-Hamming distance follows their angle. Codes are indexed by each of four
-16-bit parts. Two codes that differ in at most 31 bits differ in at most 7
-within some part (pigeonhole), so probing the parts at that distance finds
-every code within the radius; those are ranked by their exact products.
+Hamming distance follows their angle, whatever their lengths. Codes are
+compared by each of four 16-bit parts. Two codes that differ in at most 31
+bits differ in at most 7 within some part (pigeonhole), so comparing the parts
+at that distance finds every code within the radius; those are ranked by their
+exact products. Where they are too few, all vectors are ranked.
 """
 
 from __future__ import annotations
@@ -58,12 +59,19 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(table), -1)
 
 
+def _directions(x: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, so that a long one weighs no more than others."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, radius: int = RADIUS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
     Both tables have id and vector. Vectors that are null, zero, or hold a
     null, NaN or infinite component take no part, nor does a query's own id.
-    Returns query_id, rank from 1, vec_id and score, ties by the smaller id.
+    Returns query_id, rank from 1, vec_id and score, ties by the smaller id;
+    all other vectors if there are fewer than ``k``.
     All vectors are searched, in blocks; all have the same dimensions. An
     empty table gives an empty result.
     """
@@ -71,27 +79,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, radius: int = R
         AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))""")
     base = stored(vectors.select("id", "vector").where(F.coalesce(sound, F.lit(False))), "vectors")
     asked = stored(queries.select("id", "vector").where(F.coalesce(sound, F.lit(False))), "queries")
-    square = F.expr("aggregate(vector, 0D, (a, x) -> a + double(x) * double(x))")
-    count, longest = base.agg(F.count("*"), F.max(square)).first()
-    longest = float(longest or 1.0)
-    blocks, parts = -(-count // BLOCK) or 1, -(-asked.count() // BLOCK) or 1
-
-    def extended(x: np.ndarray) -> np.ndarray:
-        """One more dimension gives all vectors one length, so angles order as products do."""
-        return np.hstack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))[:, None]])
+    blocks, parts = -(-base.count() // BLOCK) or 1, -(-asked.count() // BLOCK) or 1
 
     sample = base.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
-    rotation = learn_rotation(extended(_matrix(sample))) if len(sample) else np.zeros((1, BITS))
+    rotation = learn_rotation(_directions(_matrix(sample))) if len(sample) else np.zeros((1, BITS))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if len(left) and len(right):
             x, q = _matrix(left), _matrix(right)
-            ids, index = left["id"].to_numpy(), codes(extended(x), rotation)
-            probes = codes(np.hstack([q, np.zeros((len(q), 1))]), rotation)
+            ids, index, probes = left["id"].to_numpy(), codes(x, rotation), codes(q, rotation)
             for i, query_id in enumerate(right["id"].to_pylist()):
                 rows = within_radius(index, probes[i], radius)
                 rows = rows[ids[rows] != query_id]
+                if len(rows) < k:  # the radius holds too few, so take the whole block
+                    rows = np.flatnonzero(ids != query_id)
                 score = x[rows] @ q[i]
                 found += [(query_id, int(ids[rows[j]]), float(score[j])) for j in np.lexsort((ids[rows], -score))[:k]]
         return pa.table([pa.array([f[c] for f in found], kind) for c, kind in
