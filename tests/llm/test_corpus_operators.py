@@ -250,6 +250,18 @@ def test_main_text(spark):
     assert (found[90], found[91], found[92]) == ("", "plain <text>", "open")
 
 
+def test_names_of_wrappers_do_not_drop_the_article(spark):
+    text = "The harbour was quiet in the morning."
+    bodies = [f"<body class='single has-sidebar'><p>{text}</p></body>", f"<div id='content' class='no-sidebar'><p>{text}</p></div>",
+              f"<main class='widget-area'><p>{text}</p></main>", f"<article><div class='market-share'>{text}</div></article>",
+              f"<form class='widget'><div>Menu</div><article>{text}</article></form><div class='sidebar wide'>Other</div>",
+              f"<p>{text}</p><aside><article>Teaser</article></aside>"]
+    rows = [(n, f"http://{n}.example.com/", body) for n, body in enumerate(bodies)]
+    found = {r["page_id"]: r["text"] for r in pages.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: text if n != 4 else f"Menu\n{text}" for n in range(len(bodies))}
+
+
 def test_digest_of_documents(docs):
     row = _by_id(bpe.digest(docs, BPE_FILE))[1]
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())

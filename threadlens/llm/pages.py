@@ -5,7 +5,7 @@ form a tree in which menus, notices and footers repeat, while the article
 differs from page to page. An element's importance is the entropy of its
 content and its layout over the site's pages; branches of low importance go.
 Elements that name themselves (``nav``, ``footer``, ``class="ad"``) go as well,
-also on sites with too few pages to compare.
+also on sites with too few pages to compare, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -36,41 +36,56 @@ OTHER_ELEMENTS = frozenset("nav footer aside form button dialog menu head".split
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot breadcrumb-nav comment-list comments-area cookie-banner cookie-consent cookie-notice "
+    "main-menu main-nav nav-menu navigation-menu newsletter-signup page-footer related-articles related-posts share-buttons "
+    "sidebar-left sidebar-right site-footer site-nav site-navigation social-links social-share widget-area".split())
 ARTICLE = frozenset(("article", "main"))
+NEVER_OTHER = ARTICLE | {"html", "body"}  # whatever their names
 
 
 class _Element:
-    __slots__ = ("path", "tag", "other", "inside", "layout", "begin")
+    __slots__ = ("parent", "path", "tag", "other", "inside", "layout", "begin", "size")
 
-    def __init__(self, path: str, tag: str, other: bool, inside: bool, begin: int):
-        self.path, self.tag, self.other, self.inside, self.layout, self.begin = path, tag, other, inside, [], begin
+    def __init__(self, parent: _Element | None, path: str, tag: str, other: bool, inside: bool, begin: int):
+        self.parent, self.path, self.tag, self.other, self.inside = parent, path, tag, other, inside
+        self.layout, self.begin, self.size = [], begin, 0
+
+    def branch(self) -> Iterator[_Element]:
+        """The element and all around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 def _read(html: str, dropped: frozenset[str] | set[str]) -> tuple[list[str], list[tuple[str, str, str]]]:
     """Blocks of text outside ``dropped`` branches, and each element's (path, layout, content)."""
-    blocks: list[str] = []
+    blocks: list[tuple[_Element, str]] = []
     seen: list[str] = []  # all text, for the elements' content
     elements: list[tuple[str, str, str]] = []
+    articles: list[_Element] = []
     line: list[str] = []
-    stack = [_Element("", "", False, False, 0)]
+    stack = [_Element(None, "", "", False, False, 0)]
 
     def end_block() -> None:
         if line:
-            if text := " ".join(unescape("".join(line)).split()):
-                blocks.append(text)
+            blocks.append((stack[-1], "".join(line)))
             line.clear()
 
     def close() -> None:
         element = stack.pop()
-        elements.append((element.path, " ".join(element.layout), "".join(seen[element.begin:])))
+        content = "".join(seen[element.begin:])
+        elements.append((element.path, " ".join(element.layout), content))
+        if element.tag in ARTICLE:
+            element.size = len(content)
+            articles.append(element)
 
     at = 0
     for token in TOKEN.finditer(html):
         if token.start() > at:
             seen.append(piece := html[at:token.start()])
-            if not stack[-1].other:
-                line.append(piece)
+            line.append(piece)
         at = token.end()
         if (tag := token[3]) is None:
             continue
@@ -96,17 +111,39 @@ def _read(html: str, dropped: frozenset[str] | set[str]) -> tuple[list[str], lis
         path = f"{parent.path}/{tag}" + (f".{names}" if names else "")
         parent.layout.append(tag)
         inside = parent.inside or tag in ARTICLE
-        words = set(re.split(r"[^a-z]+", names))
-        header = tag == "header" and not inside
-        other = (parent.other or tag in OTHER_ELEMENTS or header or not words.isdisjoint(OTHER_NAMES)
-                 or (path in dropped and not inside))
-        stack.append(_Element(path, tag, other, inside, len(seen)))
-    if not stack[-1].other and not html.startswith("<", at):
+        other = tag not in NEVER_OTHER and (tag in OTHER_ELEMENTS or tag == "header" and not inside
+                                            or not OTHER_NAMES.isdisjoint(names.split()))
+        stack.append(_Element(parent, path, tag, other or path in dropped and not inside, inside, len(seen)))
+    if not html.startswith("<", at):
+        seen.append(html[at:])
         line.append(html[at:])
     end_block()
     while len(stack) > 1:
         close()
-    return blocks, elements
+    return _kept(blocks, articles), elements
+
+
+def _kept(blocks: list[tuple[_Element, str]], articles: list[_Element]) -> list[str]:
+    """The text of the blocks outside other branches.
+
+    If the longest article lies in such a branch and has more text than all
+    the rest, what is around it is a wrapper and stays.
+    """
+    def texts() -> list[str]:
+        other: dict[_Element, bool] = {}
+        for element, _ in blocks:
+            if element not in other:
+                other[element] = any(e.other for e in element.branch())
+        cleaned = (" ".join(unescape(text).split()) for element, text in blocks if not other[element])
+        return [text for text in cleaned if text]
+
+    kept = texts()
+    longest = max(articles, key=lambda e: e.size, default=None)
+    if longest and any(e.other for e in longest.branch()) and longest.size > sum(map(len, kept)):
+        for element in longest.branch():
+            element.other = False
+        kept = texts()
+    return kept
 
 
 def site_noise(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
