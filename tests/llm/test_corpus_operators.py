@@ -262,6 +262,18 @@ def test_names_of_wrappers_do_not_drop_the_article(spark):
     assert found == {n: text if n != 4 else f"Menu\n{text}" for n in range(len(bodies))}
 
 
+def test_main_text_without_an_article_element(spark):
+    # A site where a third of the pages are copies of one; every second page has one more notice before the text.
+    story = lambda n: f"Story {n} of the harbour"
+    page = lambda n: (f"<body><div>Home News</div>{'<div>We moved</div>' * (n % 2)}<div><p>{story(n)}</p></div>"
+                      "<div>All rights reserved</div></body>")
+    shown = {n: n if n < 200 else 0 for n in range(300)}
+    rows = [(n, f"http://site.example.com/{n}", page(k)) for n, k in shown.items()]
+    found = {r["page_id"]: r["text"] for r in pages.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: story(k) for n, k in shown.items()}
+
+
 def test_digest_of_documents(docs):
     row = _by_id(bpe.digest(docs, BPE_FILE))[1]
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())

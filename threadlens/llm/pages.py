@@ -3,7 +3,9 @@
 Pages of one host share a template. Laid over each other, their elements
 form a tree in which menus, notices and footers repeat, while the article
 differs from page to page. An element's importance is the entropy of its
-content and its layout over the site's pages; branches of low importance go.
+content and its layout over the site's different pages. Where it is low, the
+contents that repeat go; one that only a single page has is never taken for
+template, as an article can stand where other pages have a notice.
 Elements that name themselves (``nav``, ``footer``, ``class="ad"``) go as well,
 also on sites with too few pages to compare, unless they wrap the article.
 """
@@ -14,6 +16,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from threadlens.llm.text import add_columns
 
 LEAST_IMPORTANCE = 0.7
 LEAST_PAGES = 30  # of a site that show an element, before its importance counts
+LEAST_SHARE = 0.01  # of these pages that have the same content, before it goes
 LAYOUT_WEIGHT = 0.1  # of the layout's entropy; the content's has the rest
 
 TOKEN = re.compile(
@@ -41,15 +45,17 @@ OTHER_NAMES = frozenset(
     "main-menu main-nav nav-menu navigation-menu newsletter-signup page-footer related-articles related-posts share-buttons "
     "sidebar-left sidebar-right site-footer site-nav site-navigation social-links social-share widget-area".split())
 ARTICLE = frozenset(("article", "main"))
+UNCOUNTED = frozenset(("p", "li", "html", "body"))  # no parts of a template by themselves
 NEVER_OTHER = ARTICLE | {"html", "body"}  # whatever their names
 
 
 class _Element:
-    __slots__ = ("parent", "path", "tag", "other", "inside", "layout", "begin", "size")
+    __slots__ = ("parent", "path", "tag", "other", "inside", "layout", "begin", "size", "named")
 
-    def __init__(self, parent: _Element | None, path: str, tag: str, other: bool, inside: bool, begin: int):
+    def __init__(self, parent: _Element | None, path: int, tag: str, other: bool, inside: bool, begin: int):
         self.parent, self.path, self.tag, self.other, self.inside = parent, path, tag, other, inside
         self.layout, self.begin, self.size = [], begin, 0
+        self.named: dict[str, int] = {}  # how many children have each tag and names
 
     def branch(self) -> Iterator[_Element]:
         """The element and all around it."""
@@ -59,118 +65,144 @@ class _Element:
             element = element.parent
 
 
-def _read(html: str, dropped: frozenset[str] | set[str]) -> tuple[list[str], list[tuple[str, str, str]]]:
-    """Blocks of text outside ``dropped`` branches, and each element's (path, layout, content)."""
-    blocks: list[tuple[_Element, str]] = []
-    seen: list[str] = []  # all text, for the elements' content
-    elements: list[tuple[str, str, str]] = []
-    articles: list[_Element] = []
-    line: list[str] = []
-    stack = [_Element(None, "", "", False, False, 0)]
-
-    def end_block() -> None:
-        if line:
-            blocks.append((stack[-1], "".join(line)))
-            line.clear()
-
-    def close() -> None:
-        element = stack.pop()
-        content = "".join(seen[element.begin:])
-        elements.append((element.path, " ".join(element.layout), content))
-        if element.tag in ARTICLE:
-            element.size = len(content)
-            articles.append(element)
-
-    at = 0
-    for token in TOKEN.finditer(html):
-        if token.start() > at:
-            seen.append(piece := html[at:token.start()])
-            line.append(piece)
-        at = token.end()
-        if (tag := token[3]) is None:
-            continue
-        tag = tag.lower()
-        if tag in INLINE:
-            continue
-        if tag == "br":
-            line.append(" ")
-            continue
-        end_block()
-        if tag in VOID:
-            continue
-        if token[2]:
-            if any(e.tag == tag for e in stack):
-                while stack[-1].tag != tag:
+def _digest(text: str, seed: int = 0) -> int:
+    return xxhash.xxh64_intdigest(text, seed) >> 1
+
+
+class _Page:
+    """A page's blocks of text, its articles, and each element's (path, layout, content) as digests.
+
+    A path tells siblings apart by their order; a content's digest includes
+    its path. Elements whose content is in ``noise`` are marked as other.
+    """
+
+    def __init__(self, html: str, noise: frozenset[int] = frozenset()):
+        self.blocks: list[tuple[_Element, str]] = []
+        self.articles: list[_Element] = []
+        self.elements: list[tuple[int, int, int]] = []
+        self.digest = _digest("".join(self._read(html, noise)))
+
+    def _read(self, html: str, noise: frozenset[int]) -> list[str]:
+        """Fill the lists; returns all text."""
+        seen: list[str] = []
+        line: list[str] = []
+        stack = [_Element(None, 0, "", False, False, 0)]
+
+        def end_block() -> None:
+            if line:
+                self.blocks.append((stack[-1], "".join(line)))
+                line.clear()
+
+        def close() -> None:
+            element = stack.pop()
+            if element.tag in UNCOUNTED:
+                return
+            text = "".join(seen[element.begin:])
+            content = _digest(text, element.path)
+            self.elements.append((element.path, _digest(" ".join(element.layout)), content))
+            if content in noise and not element.inside:
+                element.other = True
+            if element.tag in ARTICLE:
+                element.size = len(text)
+                self.articles.append(element)
+
+        at = 0
+        for token in TOKEN.finditer(html):
+            if token.start() > at:
+                seen.append(piece := html[at:token.start()])
+                line.append(piece)
+            at = token.end()
+            if (tag := token[3]) is None:
+                continue
+            tag = tag.lower()
+            if tag in INLINE:
+                continue
+            if tag == "br":
+                line.append(" ")
+                continue
+            end_block()
+            if tag in VOID:
+                continue
+            if token[2]:
+                if any(e.tag == tag for e in stack):
+                    while stack[-1].tag != tag:
+                        close()
                     close()
+                continue
+            if stack[-1].tag == "p" or tag == stack[-1].tag == "li":  # these end where the next block begins
                 close()
-            continue
-        if stack[-1].tag == "p" or tag == stack[-1].tag == "li":  # these end where the next block begins
+            parent = stack[-1]
+            names = " ".join(n.strip("\"'").lower() for n in NAMES.findall(token[4]))
+            named = f"{tag} {names}"
+            parent.named[named] = nth = parent.named.get(named, 0) + 1
+            parent.layout.append(tag)
+            inside = parent.inside or tag in ARTICLE
+            other = tag not in NEVER_OTHER and (tag in OTHER_ELEMENTS or tag == "header" and not inside
+                                                or not OTHER_NAMES.isdisjoint(names.split()))
+            stack.append(_Element(parent, _digest(f"{named} {nth}", parent.path), tag, other, inside, len(seen)))
+        if not html.startswith("<", at):
+            seen.append(html[at:])
+            line.append(html[at:])
+        end_block()
+        while len(stack) > 1:
             close()
-        parent = stack[-1]
-        names = " ".join(n.strip("\"'").lower() for n in NAMES.findall(token[4]))
-        path = f"{parent.path}/{tag}" + (f".{names}" if names else "")
-        parent.layout.append(tag)
-        inside = parent.inside or tag in ARTICLE
-        other = tag not in NEVER_OTHER and (tag in OTHER_ELEMENTS or tag == "header" and not inside
-                                            or not OTHER_NAMES.isdisjoint(names.split()))
-        stack.append(_Element(parent, path, tag, other or path in dropped and not inside, inside, len(seen)))
-    if not html.startswith("<", at):
-        seen.append(html[at:])
-        line.append(html[at:])
-    end_block()
-    while len(stack) > 1:
-        close()
-    return _kept(blocks, articles), elements
-
-
-def _kept(blocks: list[tuple[_Element, str]], articles: list[_Element]) -> list[str]:
-    """The text of the blocks outside other branches.
-
-    If the longest article lies in such a branch and has more text than all
-    the rest, what is around it is a wrapper and stays.
-    """
-    def texts() -> list[str]:
-        other: dict[_Element, bool] = {}
-        for element, _ in blocks:
-            if element not in other:
-                other[element] = any(e.other for e in element.branch())
-        cleaned = (" ".join(unescape(text).split()) for element, text in blocks if not other[element])
-        return [text for text in cleaned if text]
-
-    kept = texts()
-    longest = max(articles, key=lambda e: e.size, default=None)
-    if longest and any(e.other for e in longest.branch()) and longest.size > sum(map(len, kept)):
-        for element in longest.branch():
-            element.other = False
+        return seen
+
+    def text(self) -> str:
+        """The text of the blocks outside other branches.
+
+        If the longest article lies in such a branch and has more text than all
+        the rest, what is around it is a wrapper and stays.
+        """
+        def texts() -> list[str]:
+            other: dict[_Element, bool] = {}
+            for element, _ in self.blocks:
+                if element not in other:
+                    other[element] = any(e.other for e in element.branch())
+            cleaned = (" ".join(unescape(text).split()) for element, text in self.blocks if not other[element])
+            return [text for text in cleaned if text]
+
         kept = texts()
-    return kept
+        longest = max(self.articles, key=lambda e: e.size, default=None)
+        if longest and any(e.other for e in longest.branch()) and longest.size > sum(map(len, kept)):
+            for element in longest.branch():
+                element.other = False
+            kept = texts()
+        return "\n".join(kept)
 
 
 def site_noise(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """The branches of low importance of each site: (host, noise), noise being their paths."""
+    """What repeats in the branches of low importance of each site: (host, noise), noise being contents' digests.
+
+    Pages of a site with the same text count once.
+    """
+    names = ("path", "layout", "content", "page")
+
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, page in zip(batch.column("host").to_pylist(), batch.column(html).to_pylist()):
-                once = {path: (layout, content) for path, layout, content in _read(page or "", set())[1]
-                        if path.rpartition("/")[2].split(".")[0] not in ("p", "li", "html", "body")}
-                rows += [(host, path, xxhash.xxh64_intdigest(layout) >> 1, xxhash.xxh64_intdigest(content) >> 1)
-                         for path, (layout, content) in once.items()]
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                                             ["host", "path", "layout", "content"])
+            hosts, rows = [], []
+            for host, text in zip(batch.column("host").to_pylist(), batch.column(html).to_pylist()):
+                page = _Page(text or "")
+                hosts += [host] * len(page.elements)
+                rows += [(*element, page.digest) for element in page.elements]
+            columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *map(pa.array, columns)], ["host", *names])
 
     shown = pages.select(_host(url).alias("host"), html).mapInArrow(
-        elements, "host string, path string, layout long, content long")
+        elements, "host string, " + ", ".join(f"{name} long" for name in names)).distinct()
     each = shown.selectExpr("host", "path", "stack(2, 'layout', layout, 'content', content) AS (side, value)")
     counted = each.groupBy("host", "path", "side", "value").agg(F.count("*").alias("n"))
     # Entropy from the counts: ln N - sum(n ln n) / N, over its largest value, ln N.
-    spread = counted.groupBy("host", "path", "side").agg(F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("s"))
+    spread = counted.groupBy("host", "path", "side").agg(
+        F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("s"),
+        F.collect_list(F.expr("CASE WHEN side = 'content' AND n > 1 THEN struct(n, value) END")).alias("repeats"))
     spread = spread.where(F.col("pages") >= LEAST_PAGES).withColumn("entropy", F.expr("1 - s / pages / ln(pages)"))
     weight = F.when(F.col("side") == "layout", LAYOUT_WEIGHT).otherwise(1 - LAYOUT_WEIGHT)
-    return (spread.groupBy("host", "path").agg(F.sum(F.col("entropy") * weight).alias("importance"))
+    often = F.expr(f"transform(filter(repeats, x -> x.n >= {LEAST_SHARE} * pages), x -> x.value)")
+    return (spread.groupBy("host", "path").agg(F.sum(F.col("entropy") * weight).alias("importance"),
+                                               F.flatten(F.collect_list(often)).alias("noise"))
             .where(F.col("importance") < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_list("path").alias("noise")))
+            .groupBy("host").agg(F.flatten(F.collect_list("noise")).alias("noise")))
 
 
 def _host(url: str) -> F.Column:
@@ -181,15 +213,15 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     """Add ``text``, the article of each page, and ``n_chars``, its length.
 
     Blocks are joined by line breaks. Null and empty pages have an empty
-    text; pages without a host form one site. Repeated rows weigh more in
-    their site's tree but read alike. Other columns pass through; those
+    text; pages without a host form one site. Repeated rows count once in
+    their site's tree and read alike. Other columns pass through; those
     named like a new one are replaced.
     """
     pages = pages.withColumn("_host", _host(url))
     noise = site_noise(pages, url, html).withColumnRenamed("host", "_host")
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = ["\n".join(_read(page or "", frozenset(noise or ()))[0])
+        texts = [_Page(page or "", frozenset(noise or ())).text()
                  for page, noise in zip(batch.column(html).to_pylist(), batch.column("noise").to_pylist())]
         return [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
 
