@@ -200,6 +200,21 @@ def test_personal_data(spark):
     assert hidden[2].text is None
 
 
+def test_personal_data_in_other_forms(spark):
+    # Invented addresses, numbers and tokens.
+    rng = random.Random(6)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    texts = [f"the boats lay still {'near' * (n % 2)} user{n}.x@mail{n % 7}.example.com and +1 ({digits(3)}) 555-{digits(4)} "
+             f"in the harbour, token = \"{digits(9)}ab{digits(3)}\" was set" for n in range(300)]
+    hidden = {1000: ("phone", "1 (555) 010-2345"), 1001: ("email", "ann.b [at] mail [dot] example [dot] com"),
+              1002: ("email", "bo [at] example dot com"), 1003: ("phone", "44 20 7946 0958")}
+    rows = [*enumerate(texts), *((i, f"the boats lay near {m}. Then it rained") for i, (_, m) in hidden.items())]
+    found = _by_id(pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    named = {i: [(pii.KINDS[s.kind], t[s.start:s.end]) for s in found[i].spans] for i, t in rows}
+    assert {i: named[i] for i in hidden} == {i: [span] for i, span in hidden.items()}
+    assert all(found[i].spans == found[i].base for i in range(300))
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 32)) * rng.uniform(0.5, 2, (3000, 1))
