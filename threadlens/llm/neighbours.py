@@ -1,4 +1,4 @@
-"""Nearest neighbours by inner product through multi-index hashing.
+"""Nearest neighbours by inner product through binary codes.
 
 A rotation learned from a sample turns vectors into 64-bit codes whose
 Hamming distance follows their angle, whatever their lengths. Codes are
