@@ -9,26 +9,38 @@ batch at once: one vector of positions per tokenizer, advanced step by step.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
-from threadlens.llm.bpe import OffsetTable
+from threadlens.llm.byte_bpe import PATTERN
 from threadlens.llm.stored import stored
 from threadlens.llm.text import documents, utf8
 
-BLOCK = 1 << 23  # bytes of text that are merged together; a longer text has a block to itself
+SPACE = "▁"  # the piece model's sign for a space
+BLOCK = 1 << 22  # bytes of text that are merged together; a longer text has a block to itself
 LANE = 1 << 10  # tokens after which a long text is cut, so that it doesn't keep the others waiting
 TRIES = 16  # tokens that are tried for such a cut
+CACHED = 300_000  # words whose ids a process keeps at most
+# Neither tokenizer has a token that goes on past a space behind a word, so a
+# text's words, with the white space before them, can be encoded on their own.
+WORD = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -49,27 +61,53 @@ class Tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_str(spec)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
-        self.b = SentencePieceProcessor(model_proto=model)
+        prefixed = ModelProto.FromString(model)
+        prefixed.normalizer_spec.add_dummy_prefix = False  # words bring their own space
+        self.b = SentencePieceProcessor(model_proto=prefixed.SerializeToString())
+        pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
+        if any(SPACE in p.lstrip(SPACE) for p, _ in pieces):
+            raise ValueError("pieces go on past a space")
         alphabet = byte_level_alphabet()
         entries = {i: t for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = OffsetTable([bytes(map(alphabet.__getitem__, entries.get(i, ""))) for i in range(max(entries) + 1)])
-        pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
-        self.b_bytes = OffsetTable([bytes([int(p[1:-1], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces])
-        self.names = [[b"%d%c" % (i, mark) for i in range(max(len(entries), len(pieces)) + 1)] for mark in b",|;"]
-
-    def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of a space and each text by A and by B; none if their bytes aren't just that."""
-        none = np.zeros(0, "i8")
-        by_a, by_b = [], []
-        for text in texts:
-            a, b = none, np.array(self.b.encode(text.decode()) if text else (), "i8")
-            if len(b) and self.b_bytes.join(b) == b" " + text:
-                a = np.array(self.a.encode(" " + text.decode(), add_special_tokens=False).ids, "i8")
-            if not len(a) or self.a_bytes.join(a) != b" " + text:
-                a = b = none
-            by_a.append(a)
-            by_b.append(b)
-        return by_a, by_b
+        self.a_bytes = [bytes(map(alphabet.__getitem__, entries.get(i, ""))) for i in range(max(entries) + 1)]
+        merges = (m.split(" ") if isinstance(m, str) else m for m in json.loads(spec)["model"]["merges"])
+        order = [self.a.token_to_id("".join(m)) for m in merges]
+        # With ids in the order of merges, tiktoken gives the same ids in a fraction of the time.
+        self.ranked = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(self.a_bytes) if t},
+                                        special_tokens={}) if order == sorted(order) else None
+        self.b_bytes = [bytes([int(p[1:-1], 16)]) if byte else p.replace(SPACE, " ").encode() for p, byte in pieces]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        self.lossy: set[str] = set()  # words that a tokenizer doesn't give back byte by byte
+        self.words: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+
+    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of a space and each text, by A and by B: all in one array, and where each text's begin.
+
+        A text has none if their bytes aren't just its own.
+        """
+        rows = [WORD.findall(" " + t.decode()) if t else [] for t in texts]
+        self._learn(set(chain.from_iterable(rows)))
+        rows = [[] if self.lossy and not self.lossy.isdisjoint(row) else row for row in rows]
+        out = []
+        for known in self.words:
+            ids = [b"".join(map(known.__getitem__, row)) for row in rows]
+            out.append((np.frombuffer(b"".join(ids), "<u4").astype("i8"), np.cumsum([0, *map(len, ids)]) // 4))
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.words[0]) > CACHED:
+            self.words, self.lossy = ({}, {}), set()
+        new = sorted(words.difference(self.words[0]), key=str.isascii)
+        # The libraries may follow different versions of Unicode, but agree on ASCII.
+        others = bisect_left(new, True, key=str.isascii) if self.ranked else len(new)
+        by_a = [e.ids for e in self.a.encode_batch_fast(new[:others], add_special_tokens=False)]
+        by_a += map(self.ranked.encode_ordinary, new[others:]) if self.ranked else []
+        by_b = self.b.encode(new, num_threads=1)
+        for ids, table, known in zip((by_a, by_b), (self.a_bytes, self.b_bytes), self.words):
+            for word, row in zip(new, ids):
+                known[word] = pack(f"<{len(row)}I", *row)
+                if b"".join([table[i] for i in row]) != word.encode():
+                    self.lossy.add(word)
 
 
 def merge(a_ends: np.ndarray, b_ends: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,16 +139,19 @@ def merge(a_ends: np.ndarray, b_ends: np.ndarray, starts: np.ndarray) -> tuple[n
     return np.concatenate(a_links), np.concatenate(b_links)
 
 
+@lru_cache(maxsize=1)
+def _written(size: int) -> list[bytes]:
+    """Numbers below ``size`` with the mark behind them: inside a list, behind the A tokens, behind the B tokens."""
+    return [b"%d%c" % (i, mark) for mark in b",|;" for i in range(size)]
+
+
 class Aligned:
     """Tokens of a block of texts, joined in two arrays, with their links and common ends."""
 
     def __init__(self, tokenizers: Tokenizers, texts: list[bytes]):
-        by_a, by_b = tokenizers.encode(texts)
-        self.a_offsets = np.cumsum([0, *map(len, by_a)])
-        self.b_offsets = np.cumsum([0, *map(len, by_b)])
-        self.a, self.b = np.concatenate(by_a), np.concatenate(by_b)
-        a_ends = np.cumsum(np.diff(tokenizers.a_bytes.offsets)[self.a])
-        b_ends = np.cumsum(np.diff(tokenizers.b_bytes.offsets)[self.b])
+        self.ids = max(len(tokenizers.a_bytes), len(tokenizers.b_bytes))  # above every id
+        (self.a, self.a_offsets), (self.b, self.b_offsets) = tokenizers.encode(texts)
+        a_ends, b_ends = np.cumsum(tokenizers.a_sizes[self.a]), np.cumsum(tokenizers.b_sizes[self.b])
         self.a_links = self.b_links = np.zeros(0, "i8")
         if len(self.a):
             starts = self.a_offsets[:-1][np.diff(self.a_offsets) > 0]
@@ -127,24 +168,21 @@ class Aligned:
                  for cuts, ids in ((self.a_cuts, self.a), (self.b_cuts, self.b))]
         return pa.ListArray.from_arrays(pa.array(self.groups, pa.int32()), pa.StructArray.from_arrays(lists, ["a", "b"]))
 
-    def group_digests(self, names: list[list[bytes]]) -> Iterator[str]:
+    def group_digests(self) -> Iterator[str]:
         """SHA-256 of each text's groups, written ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-        comma, bar, semicolon = names
-        a, b = ([comma[i] for i in ids] for ids in (self.a.tolist(), self.b.tolist()))
-        for tokens, ids, cuts, mark in ((a, self.a, self.a_cuts, bar), (b, self.b, self.b_cuts, semicolon)):
-            for at in (cuts - 1).tolist():
-                tokens[at] = mark[ids[at]]
+        names, size = _written(self.ids), self.ids
+        a, b = self.a.copy(), self.b.copy()
+        a[self.a_cuts - 1] += size
+        b[self.b_cuts - 1] += 2 * size
         # Groups alternate: the A tokens of one, then its B tokens.
-        n_a, n_b = len(a), len(b)
-        a_place = np.arange(n_a) + np.append(0, self.b_cuts)[np.searchsorted(self.a_cuts, np.arange(n_a), side="right")]
-        row = np.empty(n_a + n_b, object)
-        row[a_place] = a
-        free = np.ones(n_a + n_b, bool)
-        free[a_place] = False
+        places = np.arange(len(a)) + np.append(0, self.b_cuts)[np.searchsorted(self.a_cuts, np.arange(len(a)), side="right")]
+        row, free = np.empty(len(a) + len(b), "i8"), np.ones(len(a) + len(b), bool)
+        row[places], free[places] = a, False
         row[free] = b
         bounds = self.a_offsets + self.b_offsets
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            yield hashlib.sha256(b"".join(row[start:stop])[:-1]).hexdigest() if stop > start else ""
+            written = b"".join([names[i] for i in row[start:stop].tolist()])
+            yield hashlib.sha256(written[:-1]).hexdigest() if written else ""
 
     def pair_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Linked ids of each text: where a text's begin, ``b << 32 | a``, and how many links hold them."""
@@ -243,13 +281,12 @@ def summarize_alignment(docs: DataFrame, byte_file: str, piece_file: str, text:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for k, (batch, texts) in enumerate(_blocks(batches, "_of")):
-            tokenizers = _tokenizers(spec, model)
-            block = Aligned(tokenizers, texts)
+            block = Aligned(_tokenizers(spec, model), texts)
             starts, pairs, times = block.pair_counts()
             links = np.bincount(np.searchsorted(block.a_offsets, block.a_links, side="right") - 1, minlength=len(texts))
             columns = [pa.array(v, pa.int64()) for v in (
                 np.diff(block.a_offsets), np.diff(block.b_offsets), np.diff(block.groups), links)]
-            columns += [pa.array(block.group_digests(tokenizers.names), pa.string()), pa.array([first + k] * len(texts), pa.int64())]
+            columns += [pa.array(block.group_digests(), pa.string()), pa.array([first + k] * len(texts), pa.int64())]
             columns += [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(v, pa.int64())) for v in (pairs, times)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *columns],
