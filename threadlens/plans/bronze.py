@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import INTEGER_PATTERN
-from ..operators.clean import KEY_WIDTH, cast_bronze_staged, normalize_columns
+from ..operators.clean import KEY_WIDTH, normalize_columns
 from ..operators.dedup import smallest_id_per_content
 from ..operators.merge import field_conflicts
 from ..session import job_dir
-from ..sources.tables import reload_table, write_table
+from ..sources.tables import write_table
 from . import pipeline as P
+from .layers import layers_of, load_bronze_merged, load_bronze_staged
 
 TEXT_FIELDS = ("subreddit", "title", "selftext", "author", "link_flair_text", "permalink", "url")
 
@@ -67,25 +68,14 @@ def staging_reject_rows(spark: SparkSession, root: str, write: bool = True) -> D
     return out
 
 
-def bronze_merged_load(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
-    """Bronze from the export merged with snapshots, deduplicated, cast; replaces the table."""
-    bronze = P.bronze_from_root(spark, root)
-    if write:
-        path = job_dir(spark, "layers", root) + "/bronze"
-        write_table(bronze, path, "replace")
-        return spark.read.parquet(path)
-    return bronze
+def bronze_merged_load(spark: SparkSession, root: str) -> DataFrame:
+    """Refill the bronze table with the export merged with snapshots, deduplicated and cast."""
+    return load_bronze_merged(spark, layers_of(spark, root), P.load(spark, root, "history_posts"), P.load_landed(spark, root))
 
 
-def bronze_staged_load(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
-    """Bronze reloaded from the staging table without dedup, keeping its schema."""
-    staging = normalize_columns(P.load(spark, root, "history_posts"))
-    bronze = cast_bronze_staged(staging)
-    if write:
-        path = job_dir(spark, "layers", root) + "/bronze_staged"
-        reload_table(bronze, path, key=None, keep_schema=True)
-        return spark.read.parquet(path)
-    return bronze
+def bronze_staged_load(spark: SparkSession, root: str) -> DataFrame:
+    """Refill the same bronze table from the staging table, without deduplication."""
+    return load_bronze_staged(spark, layers_of(spark, root), P.load(spark, root, "history_posts"))
 
 
 # ---- the same results in SQL (DuckDB, source tables as views) -------------

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators import analytics as A
-from ..operators.labels import explode_labels, route_categorized, route_uncategorized
-from ..sources.tables import create_view
+from ..operators.labels import explode_labels, post_label_set
+from ..sources.standing import refill
 from . import pipeline as P
+from .layers import define_gold_views, new_layers, view_row_counts
 
 _LABEL_COLS = ("user_id", "username", "num_of_comments", "issue_raise_date",
                "car_model", "year_model", "mileage")
@@ -148,6 +149,24 @@ def issue_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("posts")))
 
 
+def top_posts_of(categorized: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most commented posts of each label, ranked.
+
+    Every task keeps only its own first k posts of a label before the
+    shuffle, so a label with very many posts doesn't weigh on one task.
+    """
+    labels = categorized.withColumn("issue", F.explode(post_label_set("issue_category")))
+    order = Window.partitionBy("issue").orderBy(
+        F.desc_nulls_last("num_of_comments"), *map(F.asc_nulls_first, ("user_id", "user_issue", "source_url")))
+    return labels.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "issue", "rank", "user_id", "num_of_comments", "source_url")
+
+
+def top_posts_per_issue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The discussions behind each label's engagement."""
+    return top_posts_of(P.categorized_from_root(spark, root), k)
+
+
 def approx_distinct_authors_per_issue(spark: SparkSession, root: str,
                                       rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per label (1% standard error)."""
@@ -170,54 +189,16 @@ def approx_comment_quantiles(spark: SparkSession, root: str,
                           F.col("__q")[2].cast("int").alias("p99")))
 
 
-GOLD_VIEWS = ("categorized", "uncategorized", "top_issues", "top_models",
-              "trending_issues", "engagement_per_issue", "issue_split_summary")
-
-
-def publish_gold_views(spark: SparkSession, enriched_view: str = "enriched") -> dict[str, DataFrame]:
-    """Define the seven gold views over a registered enriched table or view."""
-    enriched = spark.table(enriched_view)
-    categorized = route_categorized(enriched)
-    views = {
-        "categorized": categorized,
-        "uncategorized": route_uncategorized(enriched),
-    }
-    for name, df in views.items():
-        create_view(spark, name, df)
-    cat = spark.table("categorized")
-    views.update({
-        "top_issues": top_issues_of(cat),
-        "top_models": top_models_of(cat),
-        "trending_issues": trending_daily_of(cat),
-        "engagement_per_issue": engagement_per_issue_of(cat),
-        "issue_split_summary": issue_split_of(cat),
-    })
-    for name in GOLD_VIEWS[2:]:
-        create_view(spark, name, views[name])
-    return {name: spark.table(name) for name in GOLD_VIEWS}
-
-
-def view_row_counts(spark: SparkSession, names=GOLD_VIEWS) -> DataFrame:
-    """One row per view with its current row count, as a single job."""
-    parts = [spark.table(n).select(F.lit(n).alias("view_name")) for n in names]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    counts = rows.groupBy("view_name").agg(F.count(F.lit(1)).alias("row_count"))
-    names_df = spark.createDataFrame([(n,) for n in names], "view_name string")
-    return (names_df.join(counts, "view_name", "left")
-                    .select("view_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
-
-
 def gold_views_publish(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Publish the gold views over the enriched table; report their row counts."""
-    from .silver import silver_enriched_load
-    enriched = silver_enriched_load(spark, root, as_of)
-    create_view(spark, "enriched", enriched)
-    publish_gold_views(spark, "enriched")
-    return view_row_counts(spark)
-
+    """Publish the gold views over the enriched rows; report their row counts.
 
+    The rows go to a layer database of their own without a key check, so that
+    the views can be looked at even when the enriched load turns them down.
+    """
+    database = new_layers(spark, "gold_views")
+    refill(P.enriched_from_root(spark, root, as_of), f"{database}.enriched")
+    define_gold_views(spark, database)
+    return view_row_counts(spark, database)
 
 
 # ---- the same results in SQL (DuckDB, source tables as views) -------------
@@ -277,6 +258,13 @@ l AS (SELECT DISTINCT r.rid, trim(t.p, ' ') AS issue
       FROM r CROSS JOIN unnest(string_split(r.issue_category, ',')) AS t(p) WHERE trim(t.p, ' ') <> '')
 SELECT a.issue AS label_a, b.issue AS label_b, count(*) AS posts
 FROM l a JOIN l b ON a.rid = b.rid AND a.issue < b.issue GROUP BY ALL"""
+TOP_POSTS_PER_ISSUE_SQL = f"""{_GOLD},
+r AS (SELECT row_number() OVER () AS rid, * FROM categorized),
+l AS (SELECT DISTINCT r.rid, trim(t.p, ' ') AS issue
+      FROM r CROSS JOIN unnest(string_split(r.issue_category, ',')) AS t(p) WHERE trim(t.p, ' ') <> '')
+SELECT issue, CAST(row_number() OVER (PARTITION BY issue ORDER BY num_of_comments DESC NULLS LAST, user_id NULLS FIRST,
+         user_issue NULLS FIRST, source_url NULLS FIRST) AS INTEGER) AS rank, user_id, num_of_comments, source_url
+FROM l JOIN r ON l.rid = r.rid QUALIFY rank <= 10"""
 GOLD_VIEWS_PUBLISH_SQL = f"""{_GOLD}
 SELECT 'categorized' AS view_name, (SELECT count(*) FROM categorized) AS row_count
 UNION ALL SELECT 'uncategorized', (SELECT count(*) FROM uncategorized)

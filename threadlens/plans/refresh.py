@@ -1,9 +1,9 @@
 """Full refresh: rebuild bronze, silver and gold in order and report each step.
 
-Each layer is written to shared storage and the next layer reads the
-written table, so every step starts from a short lineage and a lost
-executor never replays earlier layers.  A failed key check on the enriched
-layer writes nothing there and skips gold; the quality report always runs.
+Each layer table is refilled and the next layer reads it, so every step starts
+from a short lineage and a lost executor never replays earlier layers. A
+failed key check leaves the enriched table as it was and skips gold; the
+quality report always runs.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.quality import quality_report
+from ..operators.quality import QUALITY_CHECKS, quality_report
+from ..schemas import ENRICHED
 from ..session import job_dir
-from ..sources.tables import KeyCheckError, create_view, reload_table, write_table
+from ..sources.standing import refill
+from ..sources.tables import KeyCheckError, write_table
 from . import pipeline as P
-from .gold import publish_gold_views, view_row_counts
+from .layers import define_gold_views, layers_of, view_row_counts
 
 log = logging.getLogger(__name__)
 
@@ -24,48 +26,35 @@ STEPS = ("bronze_merged_load", "silver_base_load", "silver_enriched_load",
          "gold_views_publish", "enriched_quality_report")
 
 
-def run_full_refresh(spark: SparkSession, root: str, warehouse: str, as_of=None) -> list[tuple]:
+def run_full_refresh(spark: SparkSession, root: str, database: str, as_of=None) -> list[tuple]:
     """Run the layers in order; returns (step_no, step, status, row_count) tuples."""
     as_of = as_of or P.default_as_of(spark, root)
-    results = []
+    taxonomy, models = P.load_taxonomy_table(spark, root), P.load_model_list(spark, root)
 
-    bronze_path = f"{warehouse}/bronze"
-    write_table(P.bronze_from_root(spark, root), bronze_path, "replace")
-    bronze = spark.read.parquet(bronze_path)
-    results.append((1, STEPS[0], "written", bronze.count()))
+    def load(rows: DataFrame, table: str, key: str | None = None) -> int:
+        return refill(rows, f"{database}.{table}", key)[1]["rows"]
 
-    base_path = f"{warehouse}/silver_base"
-    write_table(P.silver_base(bronze, P.load_taxonomy_table(spark, root),
-                              P.load_model_list(spark, root)), base_path, "replace")
-    base = spark.read.parquet(base_path)
-    results.append((2, STEPS[1], "written", base.count()))
-
-    enriched_path = f"{warehouse}/enriched"
-    staged = P.silver_enriched(base, as_of)
+    results = [(1, STEPS[0], "written", load(P.bronze_from_root(spark, root), "bronze"))]
+    base = P.silver_base(spark.table(f"{database}.bronze"), taxonomy, models)
+    results.append((2, STEPS[1], "written", load(base, "silver_base")))
     try:
-        reload_table(staged, enriched_path, key="id", keep_schema=False)
-        enriched = spark.read.parquet(enriched_path)
-        results.append((3, STEPS[2], "written", enriched.count()))
-        create_view(spark, "enriched", enriched)
-        publish_gold_views(spark, "enriched")
-        results.append((4, STEPS[3], "written", view_row_counts(spark).count()))
+        rows = load(P.silver_enriched(spark.table(f"{database}.silver_base"), as_of), "enriched", "id")
+        enriched = spark.table(f"{database}.enriched")
+        define_gold_views(spark, database)
+        results += [(3, STEPS[2], "written", rows), (4, STEPS[3], "written", view_row_counts(spark, database).count())]
     except KeyCheckError as err:
         log.error("%s; enriched and gold are left as they were", err)
-        enriched = staged
-        results.append((3, STEPS[2], "failed", staged.count()))
-        results.append((4, STEPS[3], "skipped", None))
-
-    report_path = f"{warehouse}/quality_report"
-    write_table(quality_report(enriched, as_of), report_path, "replace")
-    results.append((5, STEPS[4], "written", spark.read.parquet(report_path).count()))
+        enriched = spark.read.schema(ENRICHED).parquet(err.rejected)
+        results += [(3, STEPS[2], "failed", enriched.count()), (4, STEPS[3], "skipped", None)]
+    report = quality_report(enriched, as_of)
+    write_table(report, f"{job_dir(spark, 'quality_report', database)}", "replace")
+    results.append((5, STEPS[4], "written", len(QUALITY_CHECKS)))
     return results
 
 
-def full_refresh_run(spark: SparkSession, root: str, as_of=None,
-                     warehouse: str | None = None) -> DataFrame:
+def full_refresh_run(spark: SparkSession, root: str, as_of=None, database: str | None = None) -> DataFrame:
     """Rebuild every layer from the landed and historical data; one row per step."""
-    warehouse = warehouse or job_dir(spark, "full_refresh", root)
-    rows = run_full_refresh(spark, root, warehouse, as_of)
+    rows = run_full_refresh(spark, root, database or layers_of(spark, root), as_of)
     return spark.createDataFrame(rows, "step_no int, step string, status string, row_count bigint")
 
 

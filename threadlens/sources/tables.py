@@ -1,14 +1,8 @@
-"""Layer tables on shared storage, views, and guarded reloads.
-
-Tables are Parquet folders addressed by path, so every layer can live on
-any file system the cluster reaches.  ``reload_table`` validates the staged
-rows before it touches the target: a failed key check leaves the previous
-table in place.
-"""
+"""Plain Parquet tables, and the key check of layer tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.text import fold
 
@@ -16,18 +10,15 @@ _MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
 class KeyCheckError(ValueError):
-    """Raised when staged rows break a table's key; ``offending`` is the table that lists the keys."""
-
-    def __init__(self, table: str, offending: str):
-        self.offending = offending
-        super().__init__(f"key check failed for {table}: all offending ids are in the table {offending}")
+    """Raised when rows break a table's key.
 
+    ``offending`` is the table that lists the keys, ``rejected`` the folder
+    with the rows that were turned down.
+    """
 
-def read_table(spark: SparkSession, path: str, jdbc: dict | None = None) -> DataFrame:
-    """Scan a whole table: a Parquet folder, or a JDBC table when options are given."""
-    if jdbc:
-        return spark.read.format("jdbc").options(**jdbc).load()
-    return spark.read.parquet(path)
+    def __init__(self, table: str, offending: str, rejected: str | None = None):
+        self.offending, self.rejected = offending, rejected
+        super().__init__(f"key check failed for {table}: all offending ids are in the table {offending}")
 
 
 def write_table(df: DataFrame, path: str, if_exists: str = "replace",
@@ -40,11 +31,6 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace",
     df.write.mode(mode).parquet(path)
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Drop and recreate an empty table with the given schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there; a storage fault raises."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -59,31 +45,3 @@ def key_violations(df: DataFrame, key: str = "id", folded: bool = True) -> DataF
                   .select("key"))
     nulls = df.filter(F.col(key).isNull()).select(F.lit(None).cast("string").alias("key")).limit(1)
     return repeated.unionByName(nulls)
-
-
-def reload_table(df: DataFrame, path: str, key: str | None = None,
-                 keep_schema: bool = True) -> None:
-    """Truncate and refill a table, keeping its schema, under an optional key check.
-
-    The check runs before anything is written; on failure ``KeyCheckError``
-    names the table beside this one that lists every offending key, and the
-    old rows stay.
-    """
-    spark = df.sparkSession
-    if key is not None:
-        listed = f"{path}_offending_keys"
-        key_violations(df, key).write.mode("overwrite").parquet(listed)
-        if not spark.read.parquet(listed).isEmpty():
-            raise KeyCheckError(path, listed)
-    if keep_schema and path_exists(spark, path):
-        schema = spark.read.parquet(path).schema
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    df.write.mode("overwrite").parquet(path)
-
-
-def create_view(spark: SparkSession, name: str, query: DataFrame | str) -> None:
-    """Define or replace a named view evaluated on read."""
-    if isinstance(query, str):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
-    else:
-        query.createOrReplaceTempView(name)
