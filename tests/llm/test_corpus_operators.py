@@ -153,6 +153,17 @@ def test_near_duplicate_groups(docs, empty):
     assert ngram_join.near_duplicates(empty).isEmpty()
 
 
+def test_near_copies_that_differ_from_most_of_their_group(spark):
+    # Each text drops a word at its front and gets one at its end, so that it is like its neighbours only.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(420)]
+    texts = [" ".join(words[k:k + 120]) for k in range(300)] + ["other " + " ".join(words[:40]) + " end"]
+    order = rng.sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame([(order[k], t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == dict.fromkeys(order[:300], min(order[:300])) | {order[300]: order[300]}
+
+
 def _without_repeats(units, size):
     seen = Counter(u[k:k + size] for u in units.values() for k in range(len(u) - size + 1))
     for i, u in units.items():

@@ -9,7 +9,7 @@ counted once, and a branch is left as soon as what remains can't suffice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from threadlens.llm.text import documents, utf8
 WORDS = 5
 PERCENT = 75
 COMMON = 2000  # an n-gram is common if more than one document in so many has it
+FEW = 500_000  # sets, of 16 bytes each, that are sent to all tasks at most
+ROUND = 16  # how much further each round of comparisons goes than the one before
 BITS = 4096  # of the parity sketch that rules out most candidates
 
 
@@ -146,31 +148,28 @@ def _bits(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), BITS // 64)
 
 
-def _open_pairs(percent: int):
-    """Pairs of sets that share an n-gram but, so far, no component."""
+def _open_pairs(percent: int, first: int, last: int):
+    """Pairs of sets that share an n-gram but, so far, no component.
+
+    One of each pair has a place from ``first`` up to ``last`` among those
+    that have the n-gram, the other a later one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[int, int]] = set()
         for table in _runs(batches, "gram"):
             gram, id_, part, n = (table[c].to_numpy() for c in ("gram", "id", "component", "n"))
             bits = _bits(table["sketch"])
             begin = np.flatnonzero(np.diff(gram, prepend=gram[0] - 1) != 0) if len(gram) else np.zeros(0, int)
-            found = set()
             for a, b in zip(begin, np.append(begin[1:], len(gram))):
-                for i in range(a, b - 1):
+                for i in range(a + first, min(a + last, b - 1)):
                     rest = np.arange(i + 1, b)[part[i + 1:b] != part[i]]
+                    rest = rest[_may_link(n[i], n[rest], bits[i], bits[rest], percent)] if len(rest) else rest
                     if len(rest):
-                        rest = rest[_may_link(n[i], n[rest], bits[i], bits[rest], percent)]
-                        found.update((min(int(id_[i]), y), max(int(id_[i]), y)) for y in id_[rest].tolist())
-            found -= seen
-            seen = seen | found if len(seen) < 1_000_000 else found
-            if found:
-                left, right = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rest), id_[i])), pa.array(id_[rest])], ["a", "b"])
 
     return run
 
 
-def _compared(percent: int, block: int = 2000):
+def _compared(percent: int, ordered: Callable[[bytes], np.ndarray], block: int = 2000):
     """Compare each probe with the prefix tree of its candidates; the probe comes first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probe_id, probe, held = None, set(), []
@@ -181,11 +180,11 @@ def _compared(percent: int, block: int = 2000):
 
         for batch in batches:
             out = []
-            for a, b, grams in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "grams"))):
+            for a, b, text in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), utf8(batch.column("text"))):
                 if a != probe_id or len(held) >= block:
                     out += links()
                     held = []
-                members = np.frombuffer(grams, np.uint64).tolist()
+                members = ordered(text).tolist()
                 if a != probe_id:
                     probe_id, probe = a, set()
                 if a == b:
@@ -250,22 +249,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     met = stored(by_gram.mapInArrow(_hub_pairs, "a long, b long, gram long, members long"), "met")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar enough, by their whole sets."""
-        pairs = stored(pairs, "pairs")
+        """Those of the stored pairs that are similar enough, by their whole sets."""
         probes = pairs.select("a", F.col("a").alias("b")).distinct()
         wanted = pairs.union(probes)
         needed = wanted.select(F.col("b").alias("id")).distinct().join(nodes.select("id", "key"), "id")
 
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(
-                    [in_order(ngrams(t, words), common).tobytes() for t in utf8(batch.column("text"))], pa.binary())],
-                    ["b", "grams"])
-
-        grams = (docs.join(needed, "key").select("id", "text").mapInArrow(sets, "b long, grams binary")
-                 .dropDuplicates(["b"]))
-        return (wanted.join(grams, "b").select("a", "b", "grams", (F.col("a") != F.col("b")).alias("other"))
-                .repartition("a").sortWithinPartitions("a", "other").mapInArrow(_compared(percent), "a long, b long"))
+        # Few texts are picked out where they lie, many are sorted to their places.
+        needed = F.broadcast(needed) if needed.count() <= FEW else needed
+        # Texts travel rather than n-grams: they compress, and hashes don't.
+        texts = docs.join(needed, "key").select(F.col("id").alias("b"), "text").dropDuplicates(["b"])
+        return (wanted.join(texts, "b").select("a", "b", "text", (F.col("a") != F.col("b")).alias("other"))
+                .repartition("a").sortWithinPartitions("a", "other").drop("other")
+                .mapInArrow(_compared(percent, lambda text: in_order(ngrams(text, words), common)), "a long, b long"))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,17 +271,27 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     hubs = (met.select("a", "b").distinct()
             .join(about.toDF("a", "n", "sketch"), "a").join(about.toDF("b", "m", "other"), "b")
             .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").mapInArrow(possible, "a long, b long"))
-    links = stored(linked(hubs), "links")
+    links = stored(linked(stored(hubs, "pairs")), "links")
     groups = components(links)
 
-    # What shares an n-gram with others but not their component: compare there too.
-    members = met.where("members > 2").select("gram", F.col("b").alias("id"))
-    members = (members.join(about, "id").join(groups, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    several = members.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    rest = (members.join(several.select("gram"), "gram").repartition("gram").sortWithinPartitions("gram", "id")
-            .select("gram", "id", "component", "n", "sketch").mapInArrow(_open_pairs(percent), "a long, b long").distinct())
-    groups = components(links.union(linked(rest)))
+    # What shares an n-gram with others but not their component: compare there
+    # too. Each round takes more sets of an n-gram to compare the later ones
+    # with, so that a large group has merged before it has many pairs.
+    members = met.where("members > 2").select("gram", F.col("b").alias("id"), "members")
+    most, first = members.agg(F.max("members")).first()[0] or 0, 0
+    while first < most - 2:
+        last = max(2, ROUND * first)
+        open_sets = (members.where(F.col("members") > first + 2).join(about, "id").join(groups, "id", "left")
+                 .withColumn("component", F.coalesce("component", "id")))
+        several = open_sets.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+        pairs = (open_sets.join(several.select("gram"), "gram").repartition("gram").sortWithinPartitions("gram", "id")
+                 .select("gram", "id", "component", "n", "sketch")
+                 .mapInArrow(_open_pairs(percent, first, last), "a long, b long").distinct())
+        pairs = stored(pairs, "pairs")
+        if not pairs.isEmpty():
+            links = links.union(stored(linked(pairs), "links"))
+            groups = components(links)
+        first = last
 
     smallest = nodes.select("id", "key").join(groups, "id").groupBy("component").agg(F.min("key").alias("component_id"))
     grouped = groups.join(smallest, "component").select("id", "component_id")
