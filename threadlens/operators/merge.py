@@ -11,47 +11,39 @@ def outer_join(history: DataFrame, fresh: DataFrame, key: str = "id",
                suffixes: tuple[str, str] = ("_csv", "_json")) -> DataFrame:
     """Full outer join on ``key`` with NULL matching NULL.
 
-    The key comes out once (the history value, else the fresh one); every
-    other column both sides share gets the side's suffix; columns of one
-    side only keep their names.  Repeated keys multiply, as in any join.
+    The key comes out once; every other column both sides share gets the
+    side's suffix; columns of one side only keep their names.  Repeated keys
+    multiply, as in any join.  Both sides are shuffled on the key
+    (sort-merge), and neither is broadcast.  History rows without a key,
+    which may be very many, take no part in the shuffle; ``fresh`` is
+    expected to hold few such rows (a snapshot table has at most one).
     """
-    left, right = suffixes
-    shared = [c for c in history.columns if c in fresh.columns and c != key]
     if key not in history.columns or key not in fresh.columns:
         raise ValueError(f"both sides need the key column {key!r}")
-    h = history.select(*[F.col(c).alias(c + left if c in shared else c) for c in history.columns
-                         if c != key], F.col(key).alias("__hk"))
-    f = fresh.select(*[F.col(c).alias(c + right if c in shared else c) for c in fresh.columns
-                       if c != key], F.col(key).alias("__fk"))
-    joined = h.join(f, F.col("__hk").eqNullSafe(F.col("__fk")), "full")
+
+    def side(df: DataFrame, other: DataFrame, suffix: str, name: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(c + suffix if c in other.columns else c) for c in df.columns if c != key],
+                         F.col(key).alias(name))
+
+    h, f = side(history, fresh, suffixes[0], "__hk"), side(fresh, history, suffixes[1], "__fk")
+    h_lost, f_lost = h.where("__hk IS NULL"), f.where("__fk IS NULL")
+    found = h.where("__hk IS NOT NULL").join(f.where("__fk IS NOT NULL"), F.col("__hk") == F.col("__fk"), "full")
+    lost = h_lost.join(f_lost, F.lit(True), "left")
+    unmatched = f_lost.join(h_lost.limit(1), F.lit(True), "left_anti")
+    joined = found.unionByName(lost).unionByName(unmatched, allowMissingColumns=True)
     rest = [c for c in joined.columns if c not in ("__hk", "__fk")]
     return joined.select(F.coalesce("__hk", "__fk").alias(key), *rest)
 
 
 def merge_coalesce(history: DataFrame, fresh: DataFrame, key: str = "id") -> DataFrame:
-    """Full outer join on ``key`` (NULL matches NULL); fresh values win unless NULL.
+    """Outer join on ``key`` in which fresh values win unless NULL.
 
     Output columns are those both sides have, in history order; columns on
-    one side only are dropped.  The join shuffles both sides on the key
-    (sort-merge), which scales with neither side broadcast.
+    one side only are dropped.
     """
     shared = [c for c in history.columns if c in fresh.columns]
-    if key not in shared:
-        raise ValueError(f"both sides need the key column {key!r}")
-    # NULL-safe equality as two plain equi-keys (is-null flag, key or ''),
-    # which the sort-merge join handles in generated code.
-    h = history.select(*[F.col(c).alias(f"h_{c}") for c in shared],
-                       F.col(key).isNull().alias("h__null"),
-                       F.coalesce(F.col(key).cast("string"), F.lit("")).alias("h__key"))
-    f = fresh.select(*[F.col(c).alias(f"f_{c}") for c in shared],
-                     F.col(key).isNull().alias("f__null"),
-                     F.coalesce(F.col(key).cast("string"), F.lit("")).alias("f__key"))
-    joined = h.join(f, (F.col("h__null") == F.col("f__null"))
-                    & (F.col("h__key") == F.col("f__key")), "full")
-    return joined.select(*[
-        F.coalesce(F.col(f"h_{c}"), F.col(f"f_{c}")).alias(c) if c == key else
-        F.coalesce(F.col(f"f_{c}"), F.col(f"h_{c}")).alias(c)
-        for c in shared])
+    joined = outer_join(history.select(shared), fresh.select(shared), key, ("__h", "__f"))
+    return joined.select(*[F.col(c) if c == key else F.coalesce(f"{c}__f", f"{c}__h").alias(c) for c in shared])
 
 
 def field_conflicts(history: DataFrame, fresh: DataFrame, columns: Sequence[str],

@@ -7,7 +7,7 @@ trailing-space-insensitive use ``fold``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.text import fold
 from .clean import DELETED_AUTHOR
@@ -16,6 +16,22 @@ from .dedup import dense_rank_duplicates
 DATE_FLOOR = "1990-01-01 00:00:00"
 
 
+def row_faults(as_of, floor: str = DATE_FLOOR) -> dict[str, Column]:
+    """For each check on single rows of the enriched table, the condition that a faulty row meets."""
+    return {"null_id": F.col("id").isNull(), "untrimmed_id": F.rtrim("id").startswith(" "),
+            "deleted_author": _gone("author"), "null_url": F.col("url").isNull(),
+            "date_out_of_range": _outside("issue_raise_date", floor, as_of)}
+
+
+def _gone(author: str, sentinel: str = DELETED_AUTHOR) -> Column:
+    return F.col(author).isNull() | (fold(author) == fold(F.lit(sentinel)))
+
+
+def _outside(time: str, floor: str, as_of) -> Column:
+    t = F.col(time)
+    return t.isNull() | (t < F.lit(floor).cast("timestamp")) | (t > F.lit(as_of).cast("timestamp"))
+
+
 def dq_missing_values(df: DataFrame, columns=("id", "url"), key: str = "id") -> DataFrame:
     """One row per (row, checked column) whose value is NULL."""
     checks = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
@@ -23,10 +39,6 @@ def dq_missing_values(df: DataFrame, columns=("id", "url"), key: str = "id") ->
                       F.col(key).alias("id")))
 
 
-def dq_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNull())
-
-
 def dq_repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
     """Folded keys held by two or more rows; NULL keys never count."""
     return (df.filter(F.col(key).isNotNull())
@@ -46,9 +58,7 @@ def dq_untrimmed(df: DataFrame, key: str = "id", exact: bool = False) -> DataFra
 
 def dq_deleted_authors(df: DataFrame, author: str = "author", key: str = "id",
                        sentinel: str = DELETED_AUTHOR) -> DataFrame:
-    a = F.col(author)
-    return (df.filter(a.isNull() | (fold(a) == fold(F.lit(sentinel))))
-              .select(key, author))
+    return df.filter(_gone(author, sentinel)).select(key, author)
 
 
 def dq_duplicate_texts(df: DataFrame, text: str = "user_issue", key: str = "id") -> DataFrame:
@@ -58,45 +68,39 @@ def dq_duplicate_texts(df: DataFrame, text: str = "user_issue", key: str = "id")
 def dq_date_range(df: DataFrame, as_of, column: str = "issue_raise_date",
                   lo: str = DATE_FLOOR, key: str = "id") -> DataFrame:
     """Rows whose time is NULL, before ``lo`` or after ``as_of`` (bounds pass)."""
-    t = F.col(column)
-    bad = t.isNull() | (t < F.lit(lo).cast("timestamp")) | (t > F.lit(as_of).cast("timestamp"))
-    return df.filter(bad).select(key, column)
+    return df.filter(_outside(column, lo, as_of)).select(key, column)
 
 
 QUALITY_CHECKS = ("null_id", "repeated_id", "untrimmed_id", "deleted_author",
                   "null_url", "duplicate_text", "date_out_of_range")
 
 
-def quality_checks(enriched: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The seven checks, in report order, as offending-row DataFrames."""
-    missing = dq_missing_values(enriched)
-    return {
-        "null_id": missing.filter(F.col("check_column") == "id"),
-        "repeated_id": dq_repeated_keys(enriched),
-        "untrimmed_id": dq_untrimmed(enriched),
-        "deleted_author": dq_deleted_authors(enriched),
-        "null_url": missing.filter(F.col("check_column") == "url"),
-        "duplicate_text": dq_duplicate_texts(enriched),
-        "date_out_of_range": dq_date_range(enriched, as_of),
-    }
+def count_text_repeats(df: DataFrame, text: str = "user_issue", key: str = "id") -> DataFrame:
+    """One row, ``duplicate_text``: how many rows ``dq_duplicate_texts`` lists, without ranking them.
+
+    Those are a text's rows but for the ones with its smallest key. Rows are
+    counted per text and key first, so a text with very many rows is small
+    when it reaches one task.
+    """
+    by_key = df.groupBy(F.sha2(fold(text), 256).alias("text"), F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    by_text = by_key.groupBy("text").agg((F.sum("n") - F.min(F.struct("key", "n"))["n"]).alias("repeats"))
+    return by_text.where("text IS NOT NULL").agg(F.coalesce(F.sum("repeats"), F.lit(0)).alias("duplicate_text"))
 
 
-def quality_report(enriched: DataFrame, as_of) -> DataFrame:
+def quality_report(enriched: DataFrame, as_of, counted: dict[str, int] | None = None) -> DataFrame:
     """check_no, check_name, failures, passed for the seven checks.
 
-    The counts are unioned into one plan so they run as one job.
+    Three counts give all of it: of rows, of rows per id, and of rows per
+    text. ``counted`` may bring the counts of ``row_faults`` from the load
+    that wrote the rows; then two are left.
     """
-    parts = [chk.select(F.lit(i).cast("int").alias("check_no"),
-                        F.lit(name).alias("check_name"))
-             for i, (name, chk) in enumerate(quality_checks(enriched, as_of).items(), start=1)]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    counts = rows.groupBy("check_no", "check_name").agg(F.count(F.lit(1)).alias("failures"))
-    spark = enriched.sparkSession
-    names = spark.createDataFrame(
-        [(i, n) for i, n in enumerate(QUALITY_CHECKS, start=1)], "check_no int, check_name string")
-    return (names.join(counts, ["check_no", "check_name"], "left")
-                 .select("check_no", "check_name",
-                         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
-                 .withColumn("passed", F.col("failures") == 0))
+    if counted is None:
+        rows = enriched.agg(*[F.count_if(F.coalesce(faulty, F.lit(False))).alias(c) for c, faulty in row_faults(as_of).items()])
+    else:
+        rows = enriched.sparkSession.range(1).select(*[F.lit(counted[c]).alias(c) for c in row_faults(as_of)])
+    ids = dq_repeated_keys(enriched).agg(F.count(F.lit(1)).alias("repeated_id"))
+    parts = [counts.select(F.inline(F.array(*[
+        F.struct(F.lit(QUALITY_CHECKS.index(c) + 1).alias("check_no"), F.lit(c).alias("check_name"),
+                 F.col(c).cast("bigint").alias("failures")) for c in counts.columns])))
+        for counts in (rows, ids, count_text_repeats(enriched))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("passed", F.col("failures") == 0)

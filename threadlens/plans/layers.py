@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -17,6 +18,7 @@ from ..functions.calendar import utc_month
 from ..functions.taxonomy import UNCATEGORIZED, Taxonomy, with_categories
 from ..functions.text import sql_string
 from ..operators.clean import cast_bronze_staged, normalize_columns
+from ..operators.changes import version_changes
 from ..schemas import BASE, BRONZE, ENRICHED, GOLD_RENAMES
 from ..session import job_dir
 from ..sources.standing import create_standing_table, refill
@@ -98,34 +100,48 @@ def load_enriched(spark: SparkSession, database: str, taxonomy: Taxonomy, models
     return refill(rows, f"{database}.enriched", key="id")[0]
 
 
-def monthly_refresh_changes(spark: SparkSession, root: str) -> DataFrame:
-    """How the newest landing run changes each issue's published mentions.
+def _load_without_and_with_newest_run(spark: SparkSession, root: str, database: str) -> Iterator[DataFrame]:
+    """Load the layers twice, as a monthly refresh does; gives the enriched rows of each load.
 
-    The layers are loaded without that run and then with it, as a monthly
-    refresh does. The gold views are defined once, before the first load, and
-    read after each. A load with missing or repeated ids is logged with the
-    table that lists them, and the published rows stay as they are.
+    A load with missing or repeated ids is logged with the table that lists
+    them. Its rows come too, but the enriched table stays as it was.
     """
-    database = new_layers(spark, "monthly_refresh")
-    define_gold_views(spark, database)
     history, landed = P.load(spark, root, "history_posts"), P.load_landed(spark, root)
     newest = landed.agg(F.max(utc_month("landed_at"))).collect()[0][0]
-    taxonomy, models = P.load_taxonomy_table(spark, root), P.load_model_list(spark, root)
-    readings = []
-    for run, posts in (("before", landed.where(utc_month("landed_at") < F.lit(newest))), ("after", landed)):
+    taxonomy, models, as_of = P.load_taxonomy_table(spark, root), P.load_model_list(spark, root), P.default_as_of(spark, root)
+    for posts in (landed.where(utc_month("landed_at") < F.lit(newest)), landed):
         load_bronze_merged(spark, database, history, posts)
         try:
-            load_enriched(spark, database, taxonomy, models, P.default_as_of(spark, root))
+            rows = load_enriched(spark, database, taxonomy, models, as_of)
         except KeyCheckError as err:
             log.error("%s; the enriched table and the gold views keep their rows", err)
-        # A frame keeps the version of the table that it was made from.
-        readings.append(spark.table(f"{database}.top_issues").select(
-            "issue", *(F.col("mentions").alias(r) if r == run else F.lit(0).cast("long").alias(r) for r in ("before", "after"))))
-    return (readings[0].unionByName(readings[1]).groupBy("issue")
+            rows = spark.read.schema(ENRICHED).parquet(err.rejected)
+        yield rows
+
+
+def monthly_refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How the newest landing run changes each issue's published mentions.
+
+    The gold views are defined once, before the first load, and read after
+    each.
+    """
+    database = new_layers(spark, "monthly_refresh")
+    define_gold_views(spark, database)
+    # A frame keeps the version of the table that it was made from.
+    before, after = (spark.table(f"{database}.top_issues") for _ in _load_without_and_with_newest_run(spark, root, database))
+    none = F.lit(0).cast("long")
+    return (before.select("issue", F.col("mentions").alias("before"), none.alias("after"))
+            .unionByName(after.select("issue", none.alias("before"), F.col("mentions").alias("after"))).groupBy("issue")
             .agg(F.sum("before").alias("mentions_before"), F.sum("after").alias("mentions_after"))
             .withColumn("change", F.col("mentions_after") - F.col("mentions_before")))
 
 
+def enriched_reload_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The posts that the newest landing run adds to the enriched table, removes from it or changes."""
+    old, new = _load_without_and_with_newest_run(spark, root, new_layers(spark, "reload"))
+    return version_changes(old.drop("dwh_create_date"), new.drop("dwh_create_date"), "id")
+
+
 def bronze_loader_comparison(spark: SparkSession, root: str) -> DataFrame:
     """How many rows each post id has in bronze after either of its two loaders."""
     database = new_layers(spark, "bronze_loaders")

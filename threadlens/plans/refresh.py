@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.quality import QUALITY_CHECKS, quality_report
+from ..operators.quality import QUALITY_CHECKS, quality_report, row_faults
 from ..schemas import ENRICHED
 from ..session import job_dir
 from ..sources.standing import refill
@@ -31,23 +31,23 @@ def run_full_refresh(spark: SparkSession, root: str, database: str, as_of=None)
     as_of = as_of or P.default_as_of(spark, root)
     taxonomy, models = P.load_taxonomy_table(spark, root), P.load_model_list(spark, root)
 
-    def load(rows: DataFrame, table: str, key: str | None = None) -> int:
-        return refill(rows, f"{database}.{table}", key)[1]["rows"]
+    def load(rows: DataFrame, table: str) -> int:
+        return refill(rows, f"{database}.{table}")[1]["rows"]
 
     results = [(1, STEPS[0], "written", load(P.bronze_from_root(spark, root), "bronze"))]
     base = P.silver_base(spark.table(f"{database}.bronze"), taxonomy, models)
     results.append((2, STEPS[1], "written", load(base, "silver_base")))
+    staged = P.silver_enriched(spark.table(f"{database}.silver_base"), as_of)
     try:
-        rows = load(P.silver_enriched(spark.table(f"{database}.silver_base"), as_of), "enriched", "id")
-        enriched = spark.table(f"{database}.enriched")
+        # The checks on single rows are counted while the table is written.
+        enriched, counts = refill(staged, f"{database}.enriched", "id", row_faults(as_of))
         define_gold_views(spark, database)
-        results += [(3, STEPS[2], "written", rows), (4, STEPS[3], "written", view_row_counts(spark, database).count())]
+        results += [(3, STEPS[2], "written", counts["rows"]), (4, STEPS[3], "written", view_row_counts(spark, database).count())]
     except KeyCheckError as err:
         log.error("%s; enriched and gold are left as they were", err)
-        enriched = spark.read.schema(ENRICHED).parquet(err.rejected)
-        results += [(3, STEPS[2], "failed", enriched.count()), (4, STEPS[3], "skipped", None)]
-    report = quality_report(enriched, as_of)
-    write_table(report, f"{job_dir(spark, 'quality_report', database)}", "replace")
+        enriched, counts = spark.read.schema(ENRICHED).parquet(err.rejected), err.counts
+        results += [(3, STEPS[2], "failed", counts["rows"]), (4, STEPS[3], "skipped", None)]
+    write_table(quality_report(enriched, as_of, counts), job_dir(spark, "quality_report", database), "replace")
     results.append((5, STEPS[4], "written", len(QUALITY_CHECKS)))
     return results
 

@@ -62,6 +62,6 @@ def refill(rows: DataFrame, name: str, key: str | None = None,
         listed = f"{version}-offending-keys"
         key_violations(written, key).write.parquet(listed)
         if not spark.read.parquet(listed).isEmpty():
-            raise KeyCheckError(name, listed, version)
+            raise KeyCheckError(name, listed, version, counted.get)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version)}")
     return written, counted.get

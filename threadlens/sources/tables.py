@@ -13,11 +13,12 @@ class KeyCheckError(ValueError):
     """Raised when rows break a table's key.
 
     ``offending`` is the table that lists the keys, ``rejected`` the folder
-    with the rows that were turned down.
+    with the rows that were turned down, and ``counts`` what was counted while
+    they were written.
     """
 
-    def __init__(self, table: str, offending: str, rejected: str | None = None):
-        self.offending, self.rejected = offending, rejected
+    def __init__(self, table: str, offending: str, rejected: str, counts: dict[str, int]):
+        self.offending, self.rejected, self.counts = offending, rejected, counts
         super().__init__(f"key check failed for {table}: all offending ids are in the table {offending}")
 
 
