@@ -41,7 +41,8 @@ def write_landing_json(df: DataFrame, root: str, month_col: str = "run_month") -
     out = (df.withColumn("year", F.year(month_col))
              .withColumn("month", F.month(month_col))
              .drop(month_col))
-    (out.repartition("year", "month")
+    # Large months are split over several tasks and files, small ones stay whole.
+    (out.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
@@ -60,7 +61,7 @@ def write_csv_by_month(df: DataFrame, path: str, month_col: str = "run_month",
                        columns: Sequence[str] = LANDING_COLUMNS) -> None:
     """CSV with a header, one folder per month, values unchanged."""
     out = df.select(*columns, month_col)
-    writer = out.repartition(month_col).write.mode("overwrite").partitionBy(month_col)
+    writer = out.hint("rebalance", month_col).write.mode("overwrite").partitionBy(month_col)
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
