@@ -69,8 +69,10 @@ def cluster_vectors(vectors: DataFrame, k: int, rounds: int, size: int, seed: in
     sums = [F.expr(f"sum(`{vector}`[{i}])") for i in range(size)]
     for _ in range(rounds):
         assigned = whole.select(vector, nearest(vector, centroids)["cluster"].alias("cluster"))
-        for row in assigned.groupBy("cluster").agg(F.count("*"), *sums).collect():
-            centroids[row[0]] = [total // row[1] for total in row[2:]]
+        moved = {row[0]: [total // row[1] for total in row[2:]] for row in assigned.groupBy("cluster").agg(F.count("*"), *sums).collect()}
+        if all(centroids[i] == c for i, c in moved.items()):
+            break  # further rounds would change nothing
+        centroids = [moved.get(i, c) for i, c in enumerate(centroids)]
     assigned = whole.withColumn("_near", nearest(vector, centroids))
     inertia = dict(assigned.groupBy("_near.cluster").agg(F.sum("_near.distance")).collect())
     by_cluster = F.expr(_array([inertia.get(i, 0) for i in range(len(centroids))]))
