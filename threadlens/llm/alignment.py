@@ -34,7 +34,7 @@ from threadlens.llm.stored import stored
 from threadlens.llm.text import documents, utf8
 
 SPACE = "▁"  # the piece model's sign for a space
-BLOCK = 1 << 22  # bytes of text that are merged together; a longer text has a block to itself
+BLOCK = 1 << 21  # bytes of text that are merged together; a longer text has a block to itself
 LANE = 1 << 10  # tokens after which a long text is cut, so that it doesn't keep the others waiting
 TRIES = 16  # tokens that are tried for such a cut
 CACHED = 300_000  # words whose ids a process keeps at most
