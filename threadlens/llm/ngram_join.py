@@ -125,16 +125,15 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
 
 
 def _hub_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first set of each n-gram with every other one that has it."""
+    """The first set of each n-gram with every other one that has it, and the sizes of both."""
     for run in _runs(batches, "gram"):
-        gram, id_ = run["gram"].to_numpy(), run["id"].to_numpy()
+        gram, id_, n = (run[c].to_numpy() for c in ("gram", "id", "n"))
         begin = np.flatnonzero(np.diff(gram, prepend=gram[0] - 1) != 0) if len(gram) else np.zeros(0, int)
         size = np.diff(np.append(begin, len(gram)))
-        hub, many = np.repeat(id_[begin], size), np.repeat(size, size)
-        keep = (hub != id_)
+        columns = np.repeat(id_[begin], size), id_, gram, np.repeat(size, size), np.repeat(n[begin], size), n
+        keep = columns[0] != id_
         if keep.any():
-            yield pa.RecordBatch.from_arrays([pa.array(hub[keep]), pa.array(id_[keep]), pa.array(gram[keep]),
-                                              pa.array(many[keep])], ["a", "b", "gram", "members"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["a", "b", "gram", "members", "n", "m"])
 
 
 def _may_link(n: np.ndarray, m: np.ndarray, bits_n: np.ndarray, bits_m: np.ndarray, percent: int) -> np.ndarray:
@@ -245,8 +244,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("first").alias("first")),
         "nodes")
     about = nodes.select("id", "n", "sketch")
-    by_gram = nodes.select("id", F.explode("first").alias("gram")).repartition("gram").sortWithinPartitions("gram", "id")
-    met = stored(by_gram.mapInArrow(_hub_pairs, "a long, b long, gram long, members long"), "met")
+    by_gram = nodes.select("id", "n", F.explode("first").alias("gram")).repartition("gram").sortWithinPartitions("gram", "id")
+    met = stored(by_gram.mapInArrow(_hub_pairs, "a long, b long, gram long, members long, n long, m long"), "met")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the stored pairs that are similar enough, by their whole sets."""
@@ -268,9 +267,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                              _bits(batch.column("sketch")), _bits(batch.column("other")), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    hubs = (met.select("a", "b").distinct()
+    # Sizes rule most pairs out, before any sketch travels.
+    hubs = (met.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b").distinct()
             .join(about.toDF("a", "n", "sketch"), "a").join(about.toDF("b", "m", "other"), "b")
-            .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").mapInArrow(possible, "a long, b long"))
+            .mapInArrow(possible, "a long, b long"))
     links = stored(linked(stored(hubs, "pairs")), "links")
     groups = components(links)
 
