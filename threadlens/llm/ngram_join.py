@@ -26,7 +26,7 @@ PERCENT = 75
 COMMON = 2000  # an n-gram is common if more than one document in so many has it
 FEW = 500_000  # sets, of 16 bytes each, that are sent to all tasks at most
 ROUND = 16  # how much further each round of comparisons goes than the one before
-BITS = 4096  # of the parity sketch that rules out most candidates
+BITS = 4096  # at most, of the parity sketch that rules out most candidates
 
 
 def ngrams(text: bytes, size: int = WORDS) -> np.ndarray:
@@ -54,8 +54,12 @@ def in_order(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def sketch(grams: np.ndarray) -> bytes:
-    """Parity bits: two sets differ in at least as many n-grams as their sketches in bits."""
-    odd = np.bincount((grams % np.uint64(BITS)).astype(int), minlength=BITS) & 1
+    """Parity bits: two sets differ in at least as many n-grams as their sketches in bits.
+
+    A power of two of them, at least twice as many as n-grams up to ``BITS``.
+    """
+    width = min(BITS, max(64, 1 << (2 * len(grams) - 1).bit_length()))
+    odd = np.bincount((grams % np.uint64(width)).astype(int), minlength=width) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
@@ -136,15 +140,37 @@ def _hub_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["a", "b", "gram", "members", "n", "m"])
 
 
-def _may_link(n: np.ndarray, m: np.ndarray, bits_n: np.ndarray, bits_m: np.ndarray, percent: int) -> np.ndarray:
-    """Neither sizes nor sketches rule the pair out."""
-    differ = np.bitwise_count(bits_n ^ bits_m).sum(axis=-1, dtype=np.int64)
-    return ((100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-            & (differ * (100 + percent) <= (100 - percent) * (n + m)))
+class Sketches:
+    """A column of sketches, each also folded to all smaller widths: width w, in words, lies at [w, 2w)."""
+
+    def __init__(self, column: pa.ChunkedArray | pa.Array):
+        values = column.to_pylist()
+        self.widths = np.array([len(v) // 8 for v in values], int)
+        words = np.frombuffer(b"".join(values), np.uint64)
+        begins = np.cumsum(self.widths) - self.widths
+        width = BITS // 64
+        self.folds = np.zeros((len(values), 2 * width), np.uint64)
+        while width:
+            if 2 * width <= BITS // 64:
+                self.folds[:, width:2 * width] = self.folds[:, 2 * width:3 * width] ^ self.folds[:, 3 * width:4 * width]
+            own = np.flatnonzero(self.widths == width)
+            self.folds[own, width:2 * width] = words[begins[own][:, None] + np.arange(width)]
+            width //= 2
+
+    def differ(self, rows: np.ndarray, other: Sketches, others: np.ndarray) -> np.ndarray:
+        """In how many bits each row differs from its partner, at the smaller width of both."""
+        widths = np.minimum(self.widths[rows], other.widths[others])
+        result = np.zeros(len(rows), np.int64)
+        for w in np.unique(widths).tolist():
+            at = np.flatnonzero(widths == w)
+            bits = self.folds[rows[at], w:2 * w] ^ other.folds[others[at], w:2 * w]
+            result[at] = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        return result
 
 
-def _bits(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), BITS // 64)
+def _may_link(differ: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Sets of these sizes that differ in so many n-grams at least can still be similar enough."""
+    return differ * (100 + percent) <= (100 - percent) * (n + m)
 
 
 def _open_pairs(percent: int, first: int, last: int):
@@ -156,12 +182,13 @@ def _open_pairs(percent: int, first: int, last: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, "gram"):
             gram, id_, part, n = (table[c].to_numpy() for c in ("gram", "id", "component", "n"))
-            bits = _bits(table["sketch"])
+            sketches = Sketches(table["sketch"])
             begin = np.flatnonzero(np.diff(gram, prepend=gram[0] - 1) != 0) if len(gram) else np.zeros(0, int)
             for a, b in zip(begin, np.append(begin[1:], len(gram))):
                 for i in range(a + first, min(a + last, b - 1)):
                     rest = np.arange(i + 1, b)[part[i + 1:b] != part[i]]
-                    rest = rest[_may_link(n[i], n[rest], bits[i], bits[rest], percent)] if len(rest) else rest
+                    rest = rest[100 * np.minimum(n[i], n[rest]) >= percent * np.maximum(n[i], n[rest])]
+                    rest = rest[_may_link(sketches.differ(np.full(len(rest), i), sketches, rest), n[i], n[rest], percent)]
                     if len(rest):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rest), id_[i])), pa.array(id_[rest])], ["a", "b"])
 
@@ -263,8 +290,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = _may_link(batch.column("n").to_numpy(), batch.column("m").to_numpy(),
-                             _bits(batch.column("sketch")), _bits(batch.column("other")), percent)
+            rows = np.arange(len(batch))
+            differ = Sketches(batch.column("sketch")).differ(rows, Sketches(batch.column("other")), rows)
+            keep = _may_link(differ, batch.column("n").to_numpy(), batch.column("m").to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     # Sizes rule most pairs out, before any sketch travels.
@@ -281,10 +309,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     most, first = members.agg(F.max("members")).first()[0] or 0, 0
     while first < most - 2:
         last = max(2, ROUND * first)
-        open_sets = (members.where(F.col("members") > first + 2).join(about, "id").join(groups, "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
-        several = open_sets.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        pairs = (open_sets.join(several.select("gram"), "gram").repartition("gram").sortWithinPartitions("gram", "id")
+        open_sets = (members.where(F.col("members") > first + 2).join(groups, "id", "left")
+                     .select("gram", "id", F.coalesce("component", "id").alias("component")))
+        # Of n-grams with the same sets, such as those of one passage, one is enough.
+        several = (open_sets.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                                 F.count("*").alias("sets"), F.bit_xor(F.xxhash64("id")).alias("all"))
+                   .where("x != y").groupBy("x", "y", "sets", "all").agg(F.min("gram").alias("gram")))
+        # Sketches travel last, with the sets that are left.
+        pairs = (open_sets.join(several.select("gram"), "gram").join(about, "id")
+                 .repartition("gram").sortWithinPartitions("gram", "id")
                  .select("gram", "id", "component", "n", "sketch")
                  .mapInArrow(_open_pairs(percent, first, last), "a long, b long").distinct())
         pairs = stored(pairs, "pairs")
