@@ -303,3 +303,18 @@ def test_main_text_without_an_article_element(spark):
 def test_digest_of_documents(docs):
     row = _by_id(bpe.digest(docs, BPE_FILE))[1]
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    # Two texts made up for this test share a passage; one row comes twice.
+    passage = " ".join(f"shared{i}" for i in range(60))
+    rows = [(1, f"one {passage}", 5, "a", "x"), (2, f"{passage} two", 6, "b", "y"), (3, "alone", 7, "c", "z"), (3, "alone", 7, "c", "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, runs int, _a string, row string")
+    for result, left in ((substrings.remove_repeated_words(table), [b"one", b"two"]), (suffixes.remove_repeated_text(table), None)):
+        found = sorted(result.collect(), key=lambda r: r.doc_id)
+        assert [(r.doc_id, r.text, r.runs, r._a, r.row) for r in found] == rows
+        assert [r.n_removed > 0 for r in found] == [True, True, False, False]
+        assert left is None or [r.kept.encode() for r in found[:2]] == left
+    page = spark.createDataFrame([("http://a.example/1", "<article><p>Made-up words</p></article>", 1, 2)],
+                                 "url string, html string, noise int, host int")
+    assert pages.main_text(page).select("text", "noise", "host").first() == ("Made-up words", 1, 2)

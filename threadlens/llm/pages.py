@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.text import add_columns
+from threadlens.llm.text import add_columns, free_name
 
 LEAST_IMPORTANCE = 0.7
 LEAST_PAGES = 30  # of a site that show an element, before its importance counts
@@ -217,16 +217,17 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     their site's tree and read alike. Other columns pass through; those
     named like a new one are replaced.
     """
-    pages = pages.withColumn("_host", _host(url))
-    noise = site_noise(pages, url, html).withColumnRenamed("host", "_host")
+    host, contents = free_name(pages, "host"), free_name(pages, "noise")
+    pages = pages.withColumn(host, _host(url))
+    noise = site_noise(pages, url, html).toDF(host, contents)
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = [_Page(page or "", frozenset(noise or ())).text()
-                 for page, noise in zip(batch.column(html).to_pylist(), batch.column("noise").to_pylist())]
+                 for page, noise in zip(batch.column(html).to_pylist(), batch.column(contents).to_pylist())]
         return [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
 
-    joined = pages.drop("noise").join(noise, "_host", "left")
-    return add_columns(joined, "text string, n_chars long", columns).drop("_host", "noise")
+    joined = pages.join(noise, host, "left")
+    return add_columns(joined, "text string, n_chars long", columns).drop(host, contents)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

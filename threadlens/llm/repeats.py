@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.stored import stored
-from threadlens.llm.text import utf8
+from threadlens.llm.text import free_name, utf8
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -184,15 +184,16 @@ def _judged(repeated: Callable[[list[bytes]], list[np.ndarray]], most: int = 1_0
 
 def repeated_runs(docs: DataFrame, windows: Windows, repeated: Callable[[list[bytes]], list[np.ndarray]],
                   name: str, key: str, text: str) -> DataFrame:
-    """Add ``runs``: where windows begin that also occur elsewhere, as (first, windows, flags).
+    """Add a last column: where windows begin that also occur elsewhere, as (first, windows, flags).
 
     Without flags all ``windows`` windows from ``first`` on repeat, else
     those whose bit is set. Rows are told
     apart by key and text; equal rows count as copies of each other.
     """
-    docs = docs.withColumns({"_a": F.xxhash64(key, text), "_b": F.hash(text, key)})
-    slim = docs.select("_a", "_b", text)
-    runs = slim.mapInArrow(_run_rows(windows, text),
+    added = free_name(docs, "runs")
+    docs = docs.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("_a"), F.hash(text, key).alias("_b"))
+    slim = docs.select("_a", "_b", F.col("row")[text].alias("text"))
+    runs = slim.mapInArrow(_run_rows(windows, "text"),
                            "_a long, _b int, first int, windows int, minimiser long, content long")
     # Counted before they are shuffled, so that a very common minimiser is no single task. Written, so that
     # Spark knows the table's size and can split a common minimiser's runs in the join.
@@ -201,17 +202,22 @@ def repeated_runs(docs: DataFrame, windows: Windows, repeated: Callable[[list[by
                     # Where all runs of a minimiser are copies of one, there is nothing left to compare.
                     .where("n > 1").select("minimiser", F.expr("least = most").alias("whole"),
                                            F.ceil(F.col("n") / BUCKET).cast("int").alias("parts")), f"{name}-common")
-    shared = stored(runs.drop("content").join(common, "minimiser")
-                    .select("_a", "_b", "first", "windows", "whole", "parts"), f"{name}-shared")
-    wanted = shared.where("NOT whole").groupBy("_a", "_b").agg(
+    shared = stored(runs.join(common, "minimiser")
+                    .select("_a", "_b", "first", "windows", "minimiser", "content", "whole", "parts"), f"{name}-shared")
+    # Of runs with the same content one goes to the bucket and speaks for all: that they repeat is known already.
+    kinds = stored(shared.where("NOT whole").groupBy("minimiser", "content").agg(
+        F.min(F.struct("_a", "_b", "first", "parts")).alias("one"), F.count("*").alias("copies")), f"{name}-kinds")
+    wanted = kinds.select("one.*").groupBy("_a", "_b").agg(
         F.collect_list("first").alias("_firsts"), F.collect_list("parts").alias("_parts"))
     packed = slim.join(wanted, ["_a", "_b"]).mapInArrow(
-        _packed_runs(windows, text), "_a long, _b int, first int, windows int, minimiser long, part int, body binary")
+        _packed_runs(windows, "text"), "_a long, _b int, first int, windows int, minimiser long, part int, body binary")
     judged = (packed.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
               .mapInArrow(_judged(repeated), "_a long, _b int, first int, windows int, flags binary"))
-    whole = shared.where("whole").select("_a", "_b", "first", "windows", F.lit(None).cast("binary").alias("flags"))
+    copied = shared.where("NOT whole").join(kinds.where("copies > 1").select("minimiser", "content"), ["minimiser", "content"])
+    whole = (shared.where("whole").unionByName(copied.select(shared.columns))
+             .select("_a", "_b", "first", "windows", F.lit(None).cast("binary").alias("flags")))
     found = whole.union(judged).groupBy("_a", "_b").agg(F.collect_set(F.struct("first", "windows", "flags")).alias("runs"))
-    return docs.join(found, ["_a", "_b"], "left").drop("_a", "_b")
+    return docs.join(found, ["_a", "_b"], "left").select("row.*", F.col("runs").alias(added))
 
 
 def covered(size: int, counts: list[int], runs: pa.ListArray) -> Iterator[np.ndarray | None]:

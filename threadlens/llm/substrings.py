@@ -61,17 +61,18 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, key: str = "doc
     replaced.
     """
     windows = Windows(window, min(8, window), _words)
-    found = repeated_runs(docs.drop("runs"), windows, repeated_windows(window), "words", key, text)
+    found = repeated_runs(docs, windows, repeated_windows(window), "words", key, text)
+    runs = found.columns[-1]
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = []
         texts = [t.split() for t in utf8(batch.column(text))]
-        for words, gone in zip(texts, covered(window, [len(words) for words in texts], batch.column("runs"))):
+        for words, gone in zip(texts, covered(window, [len(words) for words in texts], batch.column(runs))):
             kept = words if gone is None else compress(words, (~gone).tolist())
             rows.append((len(words), 0 if gone is None else int(np.count_nonzero(gone)), b" ".join(kept)))
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
 
-    return add_columns(found, "n_words long, n_removed long, kept string", columns).drop("runs")
+    return add_columns(found, "n_words long, n_removed long, kept string", columns).drop(runs)
 
 
 def document_repeated_words(spark: SparkSession, root: str) -> DataFrame:

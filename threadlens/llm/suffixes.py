@@ -108,12 +108,13 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, key: str = "doc_
     as copies. Other columns pass through; those named like a new one are
     replaced.
     """
-    found = repeated_runs(docs.drop("runs"), Windows(length, min(GRAM, length), _bytes), repeated_strings(length), "bytes", key, text)
+    found = repeated_runs(docs, Windows(length, min(GRAM, length), _bytes), repeated_strings(length), "bytes", key, text)
+    runs = found.columns[-1]
 
     def columns(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = []
         texts = list(utf8(batch.column(text)))
-        for t, gone in zip(texts, covered(length, [len(t) for t in texts], batch.column("runs"))):
+        for t, gone in zip(texts, covered(length, [len(t) for t in texts], batch.column(runs))):
             if gone is None:
                 rows.append((len(t), 0, 0, t))
                 continue
@@ -122,7 +123,7 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, key: str = "doc_
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
 
-    return add_columns(found, "n_bytes long, n_removed long, n_spans long, kept binary", columns).drop("runs")
+    return add_columns(found, "n_bytes long, n_removed long, n_spans long, kept binary", columns).drop(runs)
 
 
 def document_repeated_text(spark: SparkSession, root: str) -> DataFrame:

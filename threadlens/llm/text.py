@@ -24,6 +24,14 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if the table has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def word_array(text: str) -> F.Column:
     """The words of a text column as an array; null and blank texts have none."""
     trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(WHITE_SPACE))
