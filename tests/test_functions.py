@@ -210,3 +210,10 @@ def test_a_final_sigma_is_the_same_letter(spark):
     from threadlens.functions.terms import terms
     df = spark.createDataFrame([("ΟΔΟΣ οδοσ",)], "t string")
     assert len(set(df.select(terms("t")).first()[0])) == 1
+
+
+def test_a_filter_on_categories_lowers_the_text_once_per_reading(spark, taxonomy_df):
+    rows = with_categories(one_col(spark, ["misfire"]), "v", load_taxonomy(taxonomy_df))
+    plan = rows.where("categories != 'Uncategorized'")._jdf.queryExecution().optimizedPlan().toString()
+    # One for the filter, one for the column.
+    assert plan.count("lower(") <= 2

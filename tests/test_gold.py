@@ -2,6 +2,7 @@
 
 from threadlens.functions.taxonomy import load_taxonomy
 from threadlens.plans import gold, trace
+from threadlens.plans import pipeline as P
 from threadlens.plans.pipeline import typed_history
 from threadlens.schemas import HISTORY_TEXT, LANDED
 
@@ -33,3 +34,8 @@ def test_every_source_post_has_one_fate(spark):
     assert _rows(trace.trace_posts(typed_history(history), spark.createDataFrame([], LANDED), taxonomy)) == sorted([
         ("a", "categorized", "a"), ("b", "text_repeat", "a"), ("b", "exact_repeat", "a"), ("c", "exact_repeat", "a"),
         ("d", "uncategorized", "d"), ("e", "exact_repeat", "d"), (None, "null_id", None)], key=str)
+
+
+def test_filters_on_tags_read_them_ready_made(spark):
+    plan = P.categorized_from_root(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "issue_category" in plan and "Contains(" not in plan and "contains(" not in plan

@@ -306,3 +306,11 @@ def test_keyword_overlap_brute_force(spark, scratch_dir):
     kws = sorted({(c, k) for c, _, k, _ in rows})
     want = sorted({(ka, ca, kb, cb) for ca, ka in kws for cb, kb in kws if ca != cb and ka in kb})
     assert got == want
+
+
+def test_keep_smallest_key_joins_on_ready_columns(spark):
+    df = spark.createDataFrame([("b", "Text "), ("a", "text"), ("c", None), (None, None)], "id string, t string")
+    kept = keep_smallest_key(df, "t")
+    assert {tuple(r) for r in kept.collect()} == {("a", "text"), (None, None)}
+    joins = [line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("lower(" in line for line in joins)
