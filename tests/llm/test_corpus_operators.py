@@ -318,3 +318,23 @@ def test_columns_named_like_inner_ones_stay(spark):
     page = spark.createDataFrame([("http://a.example/1", "<article><p>Made-up words</p></article>", 1, 2)],
                                  "url string, html string, noise int, host int")
     assert pages.main_text(page).select("text", "noise", "host").first() == ("Made-up words", 1, 2)
+
+
+def test_long_vectors_at_wide_angles_are_found(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(3000, 32)) * rng.lognormal(0, 1.5, (3000, 1))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(df, df.where("id % 60 = 0")).collect()}
+    for i in range(0, 3000, 60):
+        score = vectors @ vectors[i]
+        score[i] = -np.inf
+        assert [found[i, n + 1] for n in range(20)] == np.argsort(-score)[:20].tolist()
+
+
+def test_neighbours_meet_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _check_neighbours(spark, np.random.default_rng(9).normal(size=(1000, 32)), 5)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -5,7 +5,9 @@ Hamming distance follows their angle, whatever their lengths. Codes are
 compared by each of four 16-bit parts. Two codes that differ in at most 31
 bits differ in at most 7 within some part (pigeonhole), so comparing the parts
 at that distance finds every code within the radius; those are ranked by their
-exact products. Where they are too few, all vectors are ranked.
+exact products. Codes say nothing of lengths, so a long vector at a wide angle
+can still have a larger product. An exact check follows: it takes every vector
+long enough to reach the k-th product found, and adds those that do.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ BITS, PARTS = 64, 4
 RADIUS = 31  # in bits of the whole code
 SAMPLE = 20_000  # vectors that the rotation is learned from, at most
 BLOCK = 8192  # vectors, or queries, that one task compares
+CHECKED = 256  # queries that are checked together
 
 
 def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 25, seed: int = 5) -> np.ndarray:
@@ -65,6 +68,24 @@ def _directions(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def reaching(x: np.ndarray, q: np.ndarray, least: np.ndarray) -> list[np.ndarray]:
+    """For each query in ``q``, the rows of ``x`` whose inner product with it is at least ``least``.
+
+    A product is at most the product of the lengths, so shorter vectors are
+    left out. Rows that miss by no more than rounding are returned too.
+    """
+    lengths, reach = np.linalg.norm(x, axis=1), np.linalg.norm(q, axis=1)
+    order = np.argsort(-lengths)
+    x, slack = x[order], 1e-12 * lengths.max(initial=0) * reach
+    found = []
+    for at in range(0, len(q), CHECKED):
+        part = slice(at, at + CHECKED)
+        bound = (least[part] - slack[part])[:, None]
+        long = int(np.searchsorted(-lengths[order], -(bound[:, 0] / reach[part]).min(), side="right"))
+        found += [order[:long][row] for row in q[part] @ x[:long].T >= bound]
+    return found
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, radius: int = RADIUS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
@@ -89,19 +110,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, radius: int = R
         if len(left) and len(right):
             x, q = _matrix(left), _matrix(right)
             ids, index, probes = left["id"].to_numpy(), codes(x, rotation), codes(q, rotation)
-            for i, query_id in enumerate(right["id"].to_pylist()):
+            queries, least = right["id"].to_numpy(), np.full(len(q), -np.inf)
+            for i, query_id in enumerate(queries):
                 rows = within_radius(index, probes[i], radius)
                 rows = rows[ids[rows] != query_id]
-                if len(rows) < k:  # the radius holds too few, so take the whole block
-                    rows = np.flatnonzero(ids != query_id)
-                score = x[rows] @ q[i]
+                if len(rows) >= k:  # otherwise the radius holds too few, and the whole block is ranked
+                    least[i] = np.partition(x[rows] @ q[i], -k)[-k]
+            for i, rows in enumerate(reaching(x, q, least)):
+                query_id = int(queries[i])
+                rows = rows[ids[rows] != query_id]
+                score = (x[rows] * q[i]).sum(axis=1)  # row by row, so that equal vectors tie
                 found += [(query_id, int(ids[rows[j]]), float(score[j])) for j in np.lexsort((ids[rows], -score))[:k]]
         return pa.table([pa.array([f[c] for f in found], kind) for c, kind in
                          enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    dealt = base.withColumns({"x": F.pmod(F.xxhash64("id"), F.lit(blocks)),
+    # Both sides' numbers have one type, or equal ones would go to different tasks.
+    dealt = base.withColumns({"x": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"),
                               "y": F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))})
-    probing = asked.withColumns({"y": F.pmod(F.xxhash64("id"), F.lit(parts)),
+    probing = asked.withColumns({"y": F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"),
                                  "x": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
     near = (dealt.groupBy("x", "y").cogroup(probing.groupBy("x", "y"))
             .applyInArrow(search, "query_id long, vec_id long, score double"))
