@@ -338,3 +338,10 @@ def test_neighbours_meet_across_tasks(spark, monkeypatch):
         _check_neighbours(spark, np.random.default_rng(9).normal(size=(1000, 32)), 5)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_personal_data_is_learned_from_all_documents(spark, monkeypatch):
+    read, examples = [], pii._examples
+    monkeypatch.setattr(pii, "_examples", lambda docs, text: read.append(docs.count()) or examples(docs, text))
+    pii.find_personal_data(spark.range(45_000).selectExpr("id AS doc_id", "concat('note ', id) AS text"))
+    assert read == [45_000]

@@ -23,7 +23,6 @@ from threadlens.llm.stored import stored
 from threadlens.llm.text import documents
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 20_000  # documents whose candidates train the trees, at most about
 RECALL = 0.95  # of held-out rewritten data that a threshold must keep
 LEAST_LEAF = 20  # examples in a leaf, so that a few unconfirmed data among the candidates make none
 LEAST_HELD_OUT = 20  # rewritten ones that a threshold must rest on
@@ -176,20 +175,18 @@ def _examples(docs: DataFrame, text: str) -> DataFrame:
             .where(f"label = 0 OR {whole}"))
 
 
-def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE, recall: float = RECALL) -> Model | None:
+def train(docs: DataFrame, text: str = "text", recall: float = RECALL) -> Model | None:
     """Learn what personal data looks like in other forms than the strict ones.
 
-    About ``sample`` documents, chosen by hash, train the trees; a fifth of
-    their examples is held out. Candidates that no strict pattern confirms may
+    The candidates of all documents train the trees; a fifth of these
+    examples, chosen by hash, is held out. Candidates that no strict pattern confirms may
     be personal data too, so they can't tell how precise a threshold is. It lies
     halfway between 0, where either label is as likely, and the score that
     ``recall`` of the held-out rewritten data reach, as forms that were not
-    among them score a little lower. None if the sample lacks examples of
-    either label.
+    among them score a little lower. None if the documents lack examples
+    of either label.
     """
-    every = max(1, docs.count() // sample)
-    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0)
-    rows = stored(_examples(chosen, text).selectExpr(
+    rows = stored(_examples(docs, text).selectExpr(
         "label", "held_out", *(f"double({e}) AS {n}" for n, e in FEATURES.items())), "candidates")
     if rows.where("NOT held_out").agg(F.countDistinct("label")).first()[0] < 2:
         return None
