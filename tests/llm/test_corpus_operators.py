@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from threadlens.llm import bpe, neighbours, ngram_join, packing, pages, pii, quality, substrings, suffixes, token_counts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -345,3 +346,11 @@ def test_personal_data_is_learned_from_all_documents(spark, monkeypatch):
     monkeypatch.setattr(pii, "_examples", lambda docs, text: read.append(docs.count()) or examples(docs, text))
     pii.find_personal_data(spark.range(45_000).selectExpr("id AS doc_id", "concat('note ', id) AS text"))
     assert read == [45_000]
+
+
+def test_the_pipeline_learns_personal_data_from_all_documents(spark, monkeypatch):
+    read, examples = [], pii._examples
+    monkeypatch.setattr(pii, "_examples", lambda docs, text: read.append(docs.count()) or examples(docs, text))
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "concat('note ', id) AS text", "0L AS n_chars")
+    assert corpus_pipeline.hide_personal_data(spark, docs, "").columns == docs.columns
+    assert read == [45_000]
