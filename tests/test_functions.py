@@ -217,3 +217,18 @@ def test_a_filter_on_categories_lowers_the_text_once_per_reading(spark, taxonomy
     plan = rows.where("categories != 'Uncategorized'")._jdf.queryExecution().optimizedPlan().toString()
     # One for the filter, one for the column.
     assert plan.count("lower(") <= 2
+
+
+def test_a_filter_on_categories_does_not_repeat_the_keyword_search(spark, taxonomy_df):
+    rows = with_categories(one_col(spark, ["misfire"]), "v", load_taxonomy(taxonomy_df))
+    plan = rows.where("categories != 'Uncategorized'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1
+
+
+def test_missing_texts_and_overlapping_keywords(spark):
+    from threadlens.functions.taxonomy import category_hits
+    keywords = spark.createDataFrame([("Leaks", 2, "leak", 1), ("Engine", 1, "oil leak", 1), ("Body", 3, "kit", 1)],
+                                     "category string, category_rank int, keyword string, keyword_rank int")
+    texts = one_col(spark, ["oil leakit", None, ""])
+    rows = texts.select(category_hits("v", load_taxonomy(keywords)), classify_keywords("v", load_taxonomy(keywords))).collect()
+    assert [tuple(r) for r in rows] == [(["Engine", "Leaks", "Body"], "Engine, Leaks, Body"), ([], "Uncategorized"), ([], "Uncategorized")]
