@@ -184,13 +184,13 @@ def train(docs: DataFrame, text: str = "text", recall: float = RECALL) -> Model
     they can't tell how precise a threshold is. It lies halfway between 0,
     where either label is as likely, and the score that ``recall`` of the
     rewritten data reach, as forms that were not among them score a little
-    lower. None if the documents lack examples of either label.
+    lower. None if the documents have too few examples of either label.
     """
     names = list(FEATURES)
     rows = stored(_examples(docs, text).selectExpr("label", *(f"double({e}) AS {n}" for n, e in FEATURES.items()))
                   .groupBy("label", *names).agg(F.count("*").cast("double").alias("n")), "candidates")
     sizes = {size["label"]: size["n"] for size in rows.groupBy("label").agg(F.sum("n").alias("n")).collect()}
-    if len(sizes) < 2 or sizes[1] < LEAST_REWRITTEN:
+    if sizes.get(0, 0) < LEAST_LEAF or sizes.get(1, 0) < LEAST_REWRITTEN:
         return None
     ready = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     # With so many bins, each value of a feature may split it.
