@@ -148,16 +148,19 @@ class _Words:
         self.tokenizer.no_padding()
         self.ids: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """Little-endian 32-bit ids."""
-        words = text.split()
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each text; words that are new to all of them are tokenised together."""
         if len(self.ids) > CACHED:
             self.ids = {}
-        new = list(set(words).difference(self.ids))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        new: set[bytes] = set()
+        for text in texts:
+            new.update(text.split())
+        words = list(new.difference(self.ids))
+        for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
             ids = found.ids
             self.ids[word] = packed(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.ids.__getitem__, words))
+        for text in texts:
+            yield b"".join(map(self.ids.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -183,8 +186,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 row, piece, ids = [], [], []
-                for i, t in enumerate(utf8(part.column(text))):
-                    whole = words.encode(t) + packed("<I", end)
+                for i, found in enumerate(words.encode(list(utf8(part.column(text))))):
+                    whole = found + packed("<I", end)
                     for k in range(0, len(whole), width):
                         row.append(i)
                         piece.append(k // width)
