@@ -15,7 +15,7 @@ from threadlens.llm.ngram_join import near_duplicates
 from threadlens.llm.packing import pack_documents
 from threadlens.llm.pii import find_personal_data, redact
 from threadlens.llm.quality import only_kept
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 from threadlens.llm.suffixes import remove_repeated_text
 
 

@@ -41,3 +41,8 @@ def test_every_source_post_has_one_fate(spark):
 def test_filters_on_tags_read_them_ready_made(spark):
     plan = P.categorized_from_root(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "issue_category" in plan and "Contains(" not in plan and "contains(" not in plan
+
+
+def test_label_counts_do_not_read_stored_texts(spark):
+    plan = gold.top_issues(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "digest" in plan and "issue#" not in plan[plan.index("FileScan"):].split("ReadSchema")[0]

@@ -314,3 +314,15 @@ def test_keep_smallest_key_joins_on_ready_columns(spark):
     assert {tuple(r) for r in kept.collect()} == {("a", "text"), (None, None)}
     joins = [line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert joins and not any("lower(" in line for line in joins)
+
+
+def test_snapshots_are_filtered_and_joined_by_id_without_more_work(spark):
+    # Made-up landings of two posts.
+    rows = [landed_row("a", "t", comments=1), landed_row("a", "t", comments=2), landed_row(None, "t", comments=3)]
+    posts = snapshot_rows(merge_snapshots(landed_to_state(spark.createDataFrame(rows, LANDED))))
+    lost = posts.where("id IS NULL")
+    assert [r.num_comments for r in lost.collect()] == [3]
+    plan = lost._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")  # the filter lies below
+    plan = posts.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -30,7 +30,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from threadlens.llm.byte_bpe import PATTERN
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 from threadlens.llm.text import documents, utf8
 
 SPACE = "▁"  # the piece model's sign for a space

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 
 SCALE = 1024  # whole steps for each unit of a component
 LARGEST = 1 << 27  # with components below this, squared distances fit 64 bits

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 
 BITS, PARTS = 64, 4
 RADIUS = 31  # in bits of the whole code

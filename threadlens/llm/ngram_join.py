@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.components import components
 from threadlens.llm.repeats import BYTE_VALUES, gram_hashes, span_hashes
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 from threadlens.llm.text import documents, utf8
 
 WORDS = 5

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 from threadlens.llm.text import documents, utf8
 
 CAPACITY = 2048

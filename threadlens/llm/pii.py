@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 from threadlens.llm.text import documents
 
 KINDS = ("email", "ip", "card", "phone")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.stored import stored
+from threadlens.sources.stored import stored
 from threadlens.llm.text import free_name, utf8
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
