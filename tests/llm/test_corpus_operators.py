@@ -109,6 +109,19 @@ def test_every_entry_of_the_vocabulary_encodes_as_merging_does():
         assert codec.encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids, token
 
 
+def test_packing_tokenises_new_words_in_lines(monkeypatch):
+    # Made-up words: plain ones, with punctuation behind, and others.
+    texts = [b"pump, Pump hose... it's \xc3\xa9t\xc3\xa9! \xc4\xb0x 20k <|endoftext|> a-b", b"pump hose seal; valve gasket, belt"]
+    words = packing._Words(open(BPE_FILE).read())
+    sent, encoded = [], words._encoded
+    monkeypatch.setattr(words, "_encoded", lambda lines: sent.extend(lines) or encoded(lines))
+    plain = words.tokenizer.encode_batch([t.decode() for t in texts[1:]], add_special_tokens=False)
+    assert [list(memoryview(ids).cast("I")) for ids in words.encode(texts[1:])] == [p.ids for p in plain]
+    assert len(sent) == 2
+    whole = words.tokenizer.encode(texts[0].decode(), add_special_tokens=False).ids
+    assert [list(memoryview(ids).cast("I")) for ids in words.encode(texts[:1])] == [whole]
+
+
 def test_packing_fills_sequences_without_gaps(docs, empty):
     library = Tokenizer.from_file(BPE_FILE)
     rows = packing.pack_documents(docs, BPE_FILE).collect()

@@ -10,6 +10,7 @@ look up their run.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_lowercase, punctuation
 from struct import pack as packed
 
 import numpy as np
@@ -30,6 +32,8 @@ from threadlens.llm.text import documents, utf8
 
 CAPACITY = 2048
 GROUPS = 500  # of large lengths, each with as many items
+LINE = 1000  # words that are tokenised in one text
+SPLIT = 8_000_000  # bytes of text whose words are held at once at most
 CACHED = 600_000  # words whose ids a process keeps at most
 
 
@@ -147,20 +151,57 @@ class _Words:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ids: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        self.ends = None  # by id, whether a token ends a word, if the tokenizer marks that
+        if suffix and all(letter + suffix in vocabulary for letter in ascii_lowercase):
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenise new words.
+
+        Those of letters, and of letters with punctuation behind, go in long
+        lines, which takes half the time. There they are told apart by the
+        tokens that end a part: one in a word of letters, two in the others.
+        """
+        kinds: tuple[list[bytes], ...] = [], [], []  # by the number of parts, or none if it isn't known
+        for word in words:
+            letters = (whole := word.decode()).rstrip(punctuation)
+            kinds[(1 if letters == whole else 2) if self.ends is not None and letters.isalpha() else 0].append(word)
+        single = kinds[0]
+        for parts in (1, 2):
+            lines = [kinds[parts][at:at + LINE] for at in range(0, len(kinds[parts]), LINE)]
+            for line, found in zip(lines, self._encoded([b" ".join(line) for line in lines])):
+                ids = np.array(found.ids, "<u4")
+                ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+                if len(ends) != parts * len(line):
+                    single += line
+                    continue
+                whole, begin = ids.tobytes(), 0
+                for word, end in zip(line, ends[parts - 1::parts].tolist()):
+                    self.ids[word] = whole[begin:end]
+                    begin = end
+        for word, found in zip(single, self._encoded(single)):
+            ids = found.ids
+            self.ids[word] = packed(f"<{len(ids)}I", *ids)
+
+    def _encoded(self, texts: list[bytes]) -> list:
+        return self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; words that are new to all of them are tokenised together."""
         if len(self.ids) > CACHED:
             self.ids = {}
+        # Words are split once, and hashed once, unless long texts would take much memory that way.
+        short = sum(map(len, texts)) <= SPLIT
+        split = [text.split() for text in texts] if short else map(bytes.split, texts)
         new: set[bytes] = set()
-        for text in texts:
-            new.update(text.split())
-        words = list(new.difference(self.ids))
-        for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
-            ids = found.ids
-            self.ids[word] = packed(f"<{len(ids)}I", *ids)
-        for text in texts:
-            yield b"".join(map(self.ids.__getitem__, text.split()))
+        for words in split:
+            new.update(words)
+        self._learn(list(new.difference(self.ids)))
+        for words in split if short else map(bytes.split, texts):
+            yield b"".join(map(self.ids.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
