@@ -232,3 +232,20 @@ def test_missing_texts_and_overlapping_keywords(spark):
     texts = one_col(spark, ["oil leakit", None, ""])
     rows = texts.select(category_hits("v", load_taxonomy(keywords)), classify_keywords("v", load_taxonomy(keywords))).collect()
     assert [tuple(r) for r in rows] == [(["Engine", "Leaks", "Body"], "Engine, Leaks, Body"), ([], "Uncategorized"), ([], "Uncategorized")]
+
+
+def test_one_search_finds_categories_and_models(spark, taxonomy_df, models_df):
+    from threadlens.plans.pipeline import with_tags
+
+    taxonomy, models = load_taxonomy(taxonomy_df), load_models(models_df)
+    texts = ["R5 or R3 misfire", "my rv5 update", "xe-Volt battery", "R3_ then Nova GT", "ΟΔΟΣ (E-VOLT) fan", "nothing here", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    tagged = with_tags(df, "v", taxonomy, models)
+    apart = with_categories(df, "v", taxonomy).withColumn("car_model", extract_model("v", models))
+    assert tagged.columns == apart.columns
+    assert sorted(tagged.collect(), key=str) == sorted(apart.collect(), key=str)
+    assert [r.car_model for r in with_tags(df, "v", taxonomy, ()).collect()] == [None] * len(texts)
+
+    # No text is searched again for each model.
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "array_contains(" in plan and "contains(" not in plan.replace("array_contains(", "")
